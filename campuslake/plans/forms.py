@@ -88,12 +88,16 @@ def duplicate_form_signups_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_form_signups(scan_table(spark, root, "form_rows"))
 
 
-def approx_daily_form_emails(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sign-ups and approximately distinct normalised emails per day."""
+def approx_daily_form_emails(rows: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact sign-ups and approximately distinct normalised emails per day.
+
+    Uses a DataSketches HLL sketch per day (``lg_k`` 14: about 0.8% standard error, exact for small days);
+    sketches merge in the partial aggregation, so a busy day never gathers its emails in one task.
+    """
     p = parse_sent(rows).where(F.col("sent_ts").isNotNull())
     email = F.nullif(F.lower(F.trim("webinar_email")), F.lit(""))
     agg = p.groupBy(F.to_date("sent_ts").alias("dt")).agg(F.count(F.lit(1)).alias("signups"),
-                                                         F.approx_count_distinct(email, rsd).alias("emails"))
+                                                         F.hll_sketch_estimate(F.hll_sketch_agg(email, lg_k)).alias("emails"))
     return agg.select("dt", "signups", F.least("emails", "signups").alias("emails"))
 
 

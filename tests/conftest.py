@@ -37,8 +37,7 @@ def root() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_over(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
@@ -47,6 +46,21 @@ def duck(root):
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(root):
+    return duck_over(root)
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    return duck_over(odd_root)
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
