@@ -41,12 +41,14 @@ def scan_keyed_reports(spark: SparkSession, path: str, schema: T.StructType = RE
     return spark.read.schema(schema).json(path)
 
 
-def export_layouts(spark: SparkSession, path: str, columns: list[str], file_column: str) -> dict[tuple[str, ...], list[str]]:
-    """Header layout of every CSV file under ``path`` (partition folders ``file_column=<name>``).
+def export_layouts(spark: SparkSession, path: str, columns: list[str], file_column: str,
+                   only: list[str] | None = None) -> dict[tuple[str, ...], list[str]]:
+    """Header layout of every CSV file under ``path`` (partition folders ``file_column=<name>``), or of
+    the files ``only`` under it.
 
     A distributed scan finds the header line of each file; the driver receives one small row per file.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("header", False).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("header", False).option("basePath", path).csv(only or path)
     data_cols = [c for c in raw.columns if c != file_column]
     wanted = sorted(columns)
     cells = F.array(*[F.col(c) for c in data_cols])
@@ -60,14 +62,14 @@ def export_layouts(spark: SparkSession, path: str, columns: list[str], file_colu
 
 
 def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
-                 file_column: str = "file_name") -> DataFrame:
+                 file_column: str = "file_name", only: list[str] | None = None) -> DataFrame:
     """CSV exports whose files list ``columns`` in varying orders, matched by header name.
 
     Files are grouped by header layout and each group is read with its own positional schema;
     ``file_column`` comes from the partition folder each file sits in. Blank cells read as null.
     """
     parts = []
-    for layout, files in sorted(export_layouts(spark, path, columns, file_column).items()):
+    for layout, files in sorted(export_layouts(spark, path, columns, file_column, only).items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in layout]
                               + [T.StructField(file_column, T.StringType())])
         df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).option("basePath", path)
