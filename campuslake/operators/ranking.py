@@ -12,6 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _zero(dtype: T.DataType) -> Column | None:
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                          T.DecimalType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    return None
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, bucket_desc: bool,
@@ -21,18 +35,40 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
     ``bucket`` must be monotone in the first sort key (e.g. the hour of a timestamp that is sorted
     newest first, with ``bucket_desc=True``), so that all rows of a bucket sort after all rows of
     earlier buckets. Null buckets sort last, as nulls do in a descending order.
+
+    Keys are made null-safe once (value with a default plus a null flag), and the rows are
+    repartitioned once on (keys, bucket); the position window, the bucket counts and the join with
+    the offsets all reuse that partitioning, so the input is computed and shuffled a single time.
     """
     b = "__rank_bucket"
     staged = df.withColumn(b, bucket)
-    counts = staged.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__rank_n"))
-    border = F.col(b).desc_nulls_last() if bucket_desc else F.col(b).asc_nulls_last()
-    before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, b, F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_off"))
-    inner = Window.partitionBy(*keys, b).orderBy(*order)
-    local = staged.withColumn("__rank_pos", F.row_number().over(inner))
-    joined = local.join(offsets, on=[local[k].eqNullSafe(offsets[k]) for k in keys + [b]], how="inner")
-    return (joined.select(*[local[c] for c in df.columns],
-                          (offsets["__rank_off"] + local["__rank_pos"]).cast("int").alias(name)))
+    safe: list[str] = []
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        if not field.nullable:
+            safe.append(k)
+            continue
+        zero = _zero(field.dataType)
+        if zero is None:
+            raise TypeError(f"unsupported key type for {k}: {field.dataType}")
+        staged = staged.withColumn(f"__rank_v{i}", F.coalesce(F.col(k), zero)) \
+            .withColumn(f"__rank_n{i}", F.col(k).isNull())
+        safe += [f"__rank_v{i}", f"__rank_n{i}"]
+    border = [F.col(b).desc() if bucket_desc else F.col(b).asc()]
+    part = safe + [b]
+    if staged.schema[b].nullable:
+        nb = "__rank_nb"
+        staged = staged.withColumn(nb, F.col(b).isNull()).withColumn(b, F.coalesce(F.col(b), _zero(staged.schema[b].dataType)))
+        part = safe + [nb, b]
+        border = [F.col(nb).asc()] + border
+    staged = staged.repartition(*part)
+    counts = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("__rank_n"))
+    before = Window.partitionBy(*safe).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part, F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_off"))
+    local = staged.withColumn("__rank_pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    joined = local.join(offsets, on=part, how="inner")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.col("__rank_off") + F.col("__rank_pos")).cast("int").alias(name))
 
 
 def rank_plain(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn") -> DataFrame:
