@@ -1,8 +1,9 @@
 """Sinks for the load jobs: overwrite, append, replace a slice, and upsert the newest row per key.
 
-Targets are Parquet folders. Rewrites that read the target they replace first materialise the
-merged result with ``checkpoint()`` (under the shared ``spark.checkpoint.dir``), which cuts the
-lineage back to the target files before they are overwritten.
+Targets are Parquet folders. Where a target is partitioned by its slice (the CRM tag, the load
+period), ``replace_partition`` rewrites only that partition. Rewrites that read the target they
+replace first materialise the merged result with ``checkpoint()`` (under the shared
+``spark.checkpoint.dir``), which cuts the lineage back to the target files before they are overwritten.
 """
 
 from __future__ import annotations
@@ -59,6 +60,21 @@ def replace_where(df: DataFrame, path: str, slice_predicate: Column) -> None:
     merged.write.mode("overwrite").parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace partition ``column=value`` of a table partitioned by ``column``; other partitions stay.
+
+    Costs the size of the slice, not of the table. Every row of ``df`` must carry ``value``; an
+    empty ``df`` leaves the partition empty. Re-running with the same ``df`` leaves the same table.
+    """
+    outside = df.where(~F.coalesce(F.col(column) == F.lit(value), F.lit(False))).limit(1).count()
+    if outside:
+        raise ValueError(f"rows outside the partition {column}={value!r}")
+    if df.limit(1).count() == 0:
+        df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+        return
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+
+
 def upsert_latest(df: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
     """Merge ``df`` into the target keeping, per key, the row with the greatest ``order`` values."""
     spark = df.sparkSession

@@ -85,3 +85,27 @@ def test_incremental_notes_mark_and_restart(spark):
     again = notes.notes_incremental_load(src, spark.read.parquet(path), now=800)
     sinks.append(again, path)
     assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 3]
+
+
+def test_replace_partition_rewrites_only_its_slice(spark, root):
+    path = _tmp("contacts_by_slice")
+    contacts = crm.contacts_load(spark.read.parquet(f"{root}/crm_contacts.parquet"))
+    other = spark.createDataFrame([(1, "kept", 7)], "contact_id long, name string, x long")
+    sinks.replace_partition(other, path, "x", 7)
+    for _ in range(2):
+        sinks.replace_partition(contacts.select("contact_id", "name", "x"), path, "x", -1)
+        back = spark.read.parquet(path)
+        assert back.where("x = -1").count() == contacts.count()
+        assert [tuple(r) for r in back.where("x = 7").select("contact_id", "name").collect()] == [(1, "kept")]
+    sinks.replace_partition(contacts.select("contact_id", "name", "x").where("false"), path, "x", -1)
+    assert spark.read.parquet(path).where("x = -1").count() == 0
+
+
+def test_tasks_period_rerun_adds_no_duplicates(spark, root):
+    path = _tmp("tasks")
+    tasks, deals, stages = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("crm_tasks", "crm_deals", "crm_stages"))
+    batch = crm.tasks_load(tasks, deals, stages)
+    since = F.col("created_at") >= F.lit(crm.LEADS_SINCE).cast("timestamp_ntz")
+    sinks.replace_where(batch, path, since)
+    sinks.replace_where(batch, path, since)
+    assert spark.read.parquet(path).count() == batch.count() == batch.distinct().count()
