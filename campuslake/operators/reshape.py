@@ -51,3 +51,29 @@ def split_identities(df: DataFrame, ids: dict[str, str], keep: list[str], tag: s
     stacked = df.select(*keep, F.explode(F.array(*[
         F.struct(F.lit(t).alias(tag), F.col(c).cast("bigint").alias(out)) for t, c in ids.items()])).alias("__id"))
     return stacked.select(F.col(f"__id.{out}").alias(out), *keep, F.col(f"__id.{tag}").alias(tag)).where(F.col(out).isNotNull())
+
+
+def conform(df: DataFrame, schema: dict[str, str], on_error: str = "raise") -> DataFrame:
+    """Cast columns in bulk to ``schema`` (name -> type); other columns pass through.
+
+    ``on_error``: 'raise' (ANSI cast, a bad value fails the job), 'null' (a bad value becomes null)
+    or 'keep' (a column has one type, so a bad value becomes null in the typed column and its
+    original text is kept beside it in ``<name>_raw``).
+    """
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name not in schema:
+            out.append(c)
+            continue
+        target = schema[f.name]
+        if on_error == "raise":
+            out.append(c.cast(target).alias(f.name))
+        elif on_error == "null":
+            out.append(c.try_cast(target).alias(f.name))
+        elif on_error == "keep":
+            out.append(c.try_cast(target).alias(f.name))
+            out.append(F.when(c.isNotNull() & c.try_cast(target).isNull(), c.cast("string")).alias(f"{f.name}_raw"))
+        else:
+            raise ValueError(f"unknown on_error {on_error!r}")
+    return df.select(*out)
