@@ -63,3 +63,11 @@ def test_spine_and_identities(spark):
     df = spark.createDataFrame([(1, 10, "a"), (2, None, "b")], "VId long, amo_id long, email string")
     got = sorted(tuple(r) for r in split_identities(df, {"hs": "VId", "amo": "amo_id"}, ["email"]).collect())
     assert got == [(1, "a", "hs"), (2, "b", "hs"), (10, "a", "amo")]
+
+
+def test_cli_runs_a_job(spark, root):
+    from campuslake import cli
+
+    out = os.path.join(tempfile.mkdtemp(prefix="campuslake-cli-"), "stages")
+    cli.main(["crm_stages_load", root, out, "--master", "local[2]"])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{root}/crm_stages.parquet").count()
