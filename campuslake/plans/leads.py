@@ -37,8 +37,12 @@ def _newest_first() -> list[Column]:
 
 
 def rank_leads(leads: DataFrame, keys: list[str], name: str = "rn") -> DataFrame:
-    """Position of each lead among leads with equal ``keys``, newest first, ties by greater id."""
-    return rank_within(leads, keys, _newest_first(), F.date_trunc("hour", "date_created"), True, name)
+    """Position of each lead among leads with equal ``keys``, newest first, ties by greater id.
+
+    Groups are split by creation minute: a hot key is spread over its minutes, and its offset table
+    has at most one row per minute of the data's time span, however many leads it holds.
+    """
+    return rank_within(leads, keys, _newest_first(), F.date_trunc("minute", "date_created"), True, name)
 
 
 def keep_newest_or_unqualified(ranked: DataFrame) -> DataFrame:

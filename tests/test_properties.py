@@ -53,3 +53,20 @@ def test_rank_is_a_permutation_within_each_group(spark, odd_root):
     stats = ranked.groupBy("contact_id", "course").agg(F.count(F.lit(1)).alias("n"), F.min("rn").alias("lo"),
                                                        F.max("rn").alias("hi"), F.count_distinct("rn").alias("d"))
     assert stats.where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
+
+
+def test_rank_within_matches_plain_window_on_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from campuslake.operators.ranking import rank_within
+
+    # made-up leads: one contact holds most rows, many in the same minute and second
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(-1)).otherwise(F.col("id") % 37).cast("bigint").alias("contact_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("QA")).otherwise(F.lit(None)).alias("course"),
+        (F.lit("2022-03-01 10:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") % 90)).alias("date_created"),
+        F.col("id").alias("element_id"))
+    order = [F.col("date_created").desc_nulls_last(), F.col("element_id").desc_nulls_last()]
+    fast = rank_within(rows, ["contact_id", "course"], order, F.date_trunc("minute", "date_created"), True)
+    plain = rows.withColumn("rn", F.row_number().over(Window.partitionBy("contact_id", "course").orderBy(*order)))
+    assert bag(fast.collect()) == bag(plain.collect())
