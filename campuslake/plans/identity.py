@@ -28,3 +28,18 @@ def contact_identity_clusters(contacts: DataFrame) -> DataFrame:
 
 def contact_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return contact_identity_clusters(scan_table(spark, root, "crm_contacts"))
+
+
+# Reference SQL (DuckDB): reachability by recursion over shared keys, then the least reachable id.
+CONTACT_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE m AS (
+  SELECT VId AS node, 'e:' || lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS key FROM crm_contacts
+  WHERE nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') IS NOT NULL
+  UNION SELECT VId, 'a:' || CAST(amo_id AS VARCHAR) FROM crm_contacts WHERE amo_id IS NOT NULL
+), reach(node, label) AS (
+  SELECT VId, VId FROM crm_contacts
+  UNION
+  SELECT m2.node, r.label FROM reach r JOIN m m1 ON m1.node = r.node JOIN m m2 ON m2.key = m1.key
+), comp AS (SELECT node, min(label) AS cluster_id FROM reach GROUP BY 1)
+SELECT node AS VId, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""
