@@ -26,6 +26,11 @@ def test_lead_cutoff_pushed_to_scan(spark, root):
     assert "PushedFilters: [IsNotNull(createdate), GreaterThanOrEqual(createdate," in plan
 
 
+def test_task_cutoff_pushed_to_scan(spark, root):
+    plan = plan_text(crm.tasks_load_job(spark, root))
+    assert "GreaterThanOrEqual(CreatedAt," in plan
+
+
 def test_session_cutoff_and_status_pushed_to_scan(spark, root):
     plan = plan_text(webinars.webinar_sessions_load_job(spark, root))
     assert "EqualTo(status,finished)" in plan and "GreaterThanOrEqual(timestamp," in plan
