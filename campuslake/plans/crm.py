@@ -122,6 +122,7 @@ def contacts_load(contacts: DataFrame) -> DataFrame:
     """One warehouse row per CRM identity: an 'hs' row per contact and an 'amo' row per old-CRM id.
 
     Rows equal in (contact_id, primary_email, crm) collapse to the one from the smallest VId.
+    Relies on ``VId`` being unique in the contact table.
     """
     attrs = [
         "VId",
@@ -142,15 +143,15 @@ def contacts_load(contacts: DataFrame) -> DataFrame:
     ]
     base = contacts.select("amo_id", *attrs)
     keep = [c for c in base.columns if c != "amo_id"]
-    ids = base.select(F.explode(F.array(
-        F.struct(F.lit("hs").alias("crm"), F.col("VId").alias("contact_id")),
-        F.struct(F.lit("amo").alias("crm"), F.col("amo_id").alias("contact_id")))).alias("__id"), *keep)
-    tagged = ids.select(F.col("__id.contact_id").alias("contact_id"), F.col("__id.crm").alias("crm"), *keep) \
-        .where(F.col("contact_id").isNotNull())
     rest = [c for c in keep if c not in ("primary_email",)]
-    first = (tagged.groupBy("contact_id", "primary_email", "crm")
-             .agg(F.min_by(F.struct(*rest), F.col("VId")).alias("r"))
-             .select("contact_id", "primary_email", "crm", *[F.col(f"r.{c}").alias(c) for c in rest]))
+    # VId is unique, so every current-CRM row is alone in its key; only old-CRM ids, which merged
+    # contacts share, need the de-duplicating aggregation and its shuffle.
+    hs = base.select(F.col("VId").alias("contact_id"), "primary_email", F.lit("hs").alias("crm"), *rest)
+    amo = (base.where(F.col("amo_id").isNotNull())
+           .groupBy(F.col("amo_id").alias("contact_id"), "primary_email", F.lit("amo").alias("crm"))
+           .agg(F.min_by(F.struct(*rest), F.col("VId")).alias("r"))
+           .select("contact_id", "primary_email", "crm", *[F.col(f"r.{c}").alias(c) for c in rest]))
+    first = hs.unionByName(amo)
     filled = fill_missing(first.drop("VId"), columns=["responsible_user_id", "phone", "primary_email", "timezone",
                                                        "region", "city", "contact_source", "contact_medium",
                                                        "contact_campaign", "contact_content", "contact_term"])
