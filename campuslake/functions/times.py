@@ -26,8 +26,19 @@ def from_epoch(c: Column | str) -> Column:
 
 
 def from_epoch_ntz(c: Column | str) -> Column:
-    """Epoch seconds as UTC wall clock (``timestamp_ntz``); relies on the UTC session."""
-    return F.timestamp_seconds(_c(c)).cast("timestamp_ntz")
+    """Epoch seconds as UTC wall clock (``timestamp_ntz``), whatever the session zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=_c(c))
+
+
+def ntz(value) -> Column:
+    """A wall-clock literal (datetime, date or text) as ``timestamp_ntz``, independent of the session zone."""
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def parse_any(c: Column | str, formats: list[str] | tuple[str, ...], blank_is_null: bool = True) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.text import digits_only, full_name
-from campuslake.functions.times import parse_any, to_zone
+from campuslake.functions.times import ntz, parse_any, to_zone
 from campuslake.operators.joins import left_lookup
 from campuslake.operators.reshape import fill_missing
 from campuslake.sources.tables import scan_table
@@ -36,7 +36,7 @@ def stage_names(stages: DataFrame) -> DataFrame:
 
 def _pacific_since_floor(since: _dt.datetime) -> F.Column:
     # UTC is ahead of Pacific, so local >= since implies utc >= since; a pushable superset filter.
-    return F.lit(since).cast("timestamp_ntz")
+    return ntz(since)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -79,7 +79,7 @@ def lead_rows(deals: DataFrame, contacts: DataFrame, stages: DataFrame, since: _
     )
     per_contact = per_contact.withColumn("contact_id", F.coalesce("contact_id", F.lit(-1).cast("bigint")))
     if since is not None:
-        per_contact = per_contact.where(F.col("date_created") >= F.lit(since).cast("timestamp_ntz"))
+        per_contact = per_contact.where(F.col("date_created") >= ntz(since))
     names = contacts.select("VId", full_name("firstname", "lastname").alias("contact_name"))
     with_name = left_lookup(per_contact, names, ["contact_id"], ["VId"])
     with_pipe = left_lookup(with_name, pipeline_names(stages), ["pipeline_id"], ["PipelineId"])
@@ -215,7 +215,7 @@ def tasks_load(tasks: DataFrame, deals: DataFrame, stages: DataFrame,
         F.coalesce(F.lower("Status").isin("completed", "sent"), F.lit(False)).alias("is_completed"),
     )
     if since is not None:
-        t = t.where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+        t = t.where(F.col("created_at") >= ntz(since))
     dd = deals.select("DealId", F.col("dealname").alias("name"), "course", "pipeline", "dealstage")
     st = stage_names(stages).select("PipelineId", "DealStage", "PipelineLabel")
     deal_info = left_lookup(dd, st, ["pipeline", "dealstage"], ["PipelineId", "DealStage"]) \
@@ -263,7 +263,7 @@ def deal_close_time_quantiles(deals: DataFrame, accuracy: int = 10000) -> DataFr
     """
     won = deals.where((F.col("dealstage") == WON_STAGE) & F.col("closedate").isNotNull()
                       & (F.col("closedate") >= F.col("createdate")))
-    micros = F.unix_micros(F.col("closedate").cast("timestamp")) - F.unix_micros(F.col("createdate").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("createdate"), F.col("closedate"))
     course = F.coalesce(F.nullif(F.lower(F.trim("course")), F.lit("")), F.lit("unknown"))
     q = F.percentile_approx(micros / F.lit(86400e6), [0.5, 0.9], accuracy)
     return (won.groupBy(course.alias("course"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.json import variant_text
 from campuslake.functions.text import last_chars_clean
+from campuslake.functions.times import ntz
 from campuslake.operators.rules import FIELD_LABEL_RULES, LIST_LABEL_DEFAULT, LIST_LABEL_RULES, classify
 from campuslake.plans.crm import WON_STAGE
 
@@ -38,7 +39,7 @@ def legacy_lead_totals(leads: DataFrame, contacts: DataFrame, since: _dt.datetim
     ``main_contact_id, status_id (text), sale, created_at, custom_fields_name``.
     """
     won = (F.col("status_id") == str(WON_STAGE)) & (F.col("sale") > 0)
-    t = (leads.where((F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+    t = (leads.where((F.col("created_at") >= ntz(since))
                      & F.col("custom_fields_name").isin(*ATTRIBUTING_FIELDS))
          .select(F.col("main_contact_id").cast("string").alias("id"),
                  F.when(won, F.col("sale")).otherwise(F.lit(0)).alias("payment_all"),

@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campuslake.functions.times import ntz
 from campuslake.operators.ranking import rank_within
 from campuslake.operators.reshape import date_spine
 from campuslake.operators.rules import CAMPAIGN_DEFAULT, CAMPAIGN_RULES, CONTENT_DEFAULT, CONTENT_RULES, classify
@@ -125,7 +126,7 @@ def paid_lead_totals(leads: DataFrame, contact_rows: DataFrame, source: str,
     for w in EXCLUDED_NAME_WORDS:
         cond = ~F.lower("name").contains(w)
         name_ok = cond if name_ok is None else name_ok & cond
-    lf = leads.where((F.col("date_created") >= F.lit(since).cast("timestamp_ntz"))
+    lf = leads.where((F.col("date_created") >= ntz(since))
                      & F.col("course").isin(*PAID_COURSES) & F.coalesce(name_ok, F.lit(False))
                      & F.coalesce(F.col("pipeline") != REACTIVATION, F.lit(False)))
     cf = contact_rows.where(F.col("contact_source") == source).select(F.col("contact_id").alias("__cid"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.functions.text import digit_suffix, first_token
-from campuslake.functions.times import date_token_to_date, parse_any
+from campuslake.functions.times import date_token_to_date, ntz, parse_any
 from campuslake.plans.leads import keep_newest_or_unqualified, not_test, outcome_columns, rank_leads
 
 WEBINAR_LISTS_SINCE = _dt.date(2021, 10, 1)
@@ -33,7 +33,7 @@ def webinar_lists_load(lists: DataFrame, since: _dt.date = WEBINAR_LISTS_SINCE)
     out = kept.select("id", name.alias("name"), "size", F.lit(1).cast("bigint").alias("cond"))
     out = out.withColumn("web_date", F.right("name", F.lit(6)))
     out = out.withColumn("date", date_token_to_date("web_date").cast("timestamp_ntz"))
-    return out.where(F.col("date") >= F.lit(since).cast("timestamp_ntz"))
+    return out.where(F.col("date") >= ntz(since))
 
 
 def first_lesson_lists_load(lists: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def mailing_stats_load(records: DataFrame, since: _dt.date = STATS_SINCE, as_of:
     """One row per day of the 12 counters; the summary record without a date is dropped."""
     d = parse_any(F.col("date").cast("string"), ["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss"])
     out = records.select(d.alias("date"), *[F.col(c).cast("string").alias(c) for c in STAT_COUNTERS])
-    out = out.where(F.col("date") >= F.lit(since).cast("timestamp_ntz"))
+    out = out.where(F.col("date") >= ntz(since))
     if as_of is not None:
-        out = out.where(F.col("date") <= F.lit(as_of).cast("timestamp_ntz"))
+        out = out.where(F.col("date") <= ntz(as_of))
     return out
 
 

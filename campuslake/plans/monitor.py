@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.functions.times import from_epoch_ntz, parse_any
+from campuslake.functions.times import from_epoch_ntz, ntz, parse_any
 from campuslake.sources.tables import scan_table
 
 MAX_AGE_DAYS = 1
@@ -23,7 +23,7 @@ MONITORED: list[Check] = [
     ("crm_deals", "crm_deals", lambda: F.col("createdate"), None),
     ("crm_tasks", "crm_tasks", lambda: F.col("CreatedAt"), None),
     ("crm_notes", "crm_notes", lambda: parse_any("date_create", [TEXT_TIME]),
-     lambda as_of: parse_any("date_create", [TEXT_TIME]) <= F.lit(_dt.datetime.combine(as_of, _dt.time())).cast("timestamp_ntz")),
+     lambda as_of: parse_any("date_create", [TEXT_TIME]) <= ntz(as_of)),
     ("form_rows", "form_rows", lambda: parse_any("sent", [TEXT_TIME]), None),
     ("webinar_sessions", "webinar_sessions", lambda: from_epoch_ntz("timestamp"), None),
     ("ad_daily_facebook", "ad_daily", lambda: F.col("date"), lambda as_of: F.col("network") == "facebook"),

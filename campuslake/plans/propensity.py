@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslake.functions.times import ntz
 from campuslake.plans.crm import LOST_STAGE, WON_STAGE
 from campuslake.sources.tables import scan_table
 
@@ -37,7 +38,7 @@ def deal_features(deals: DataFrame) -> DataFrame:
     stage = F.col("dealstage")
     label = F.when(stage == WON_STAGE, 1.0).when(stage == LOST_STAGE, 0.0)
     split = (F.when(label.isNull(), F.lit("open"))
-             .when(F.col("createdate") < F.lit(HOLDOUT_FROM).cast("timestamp_ntz"), F.lit("train"))
+             .when(F.col("createdate") < ntz(HOLDOUT_FROM), F.lit("train"))
              .otherwise(F.lit("holdout")))
     nan_safe = F.when(F.isnan(amount), None).otherwise(amount)
     return deals.select(

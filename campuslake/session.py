@@ -1,7 +1,7 @@
 """Session settings the jobs rely on.
 
-All jobs assume a UTC session: raw CRM times are UTC wall clock held as ``timestamp_ntz``,
-and text parsing goes through the session zone.
+Raw CRM times are UTC wall clock held as ``timestamp_ntz``. The jobs convert epochs and build
+literals without the session zone, and ``build_session`` pins the session to UTC as well.
 """
 
 from __future__ import annotations
