@@ -35,12 +35,24 @@ def freshness(latest: list[tuple[str, DataFrame, Column, Column | None]], as_of:
               max_age: int = MAX_AGE_DAYS) -> DataFrame:
     """One row per monitored name: newest date, the check date and 'successful' or 'ALERT', stalest first.
 
-    Each input contributes one partially aggregated ``max``; the union has one row per table.
+    Checks on the same DataFrame share one scan: each becomes a conditional, partially aggregated
+    ``max`` of that scan, and the one-row results are stacked into one row per name.
     """
-    parts = []
+    groups: list[tuple[DataFrame, list[tuple[str, Column, Column | None]]]] = []
     for name, df, expr, guard in latest:
-        d = df if guard is None else df.where(guard)
-        parts.append(d.agg(F.to_date(F.max(expr)).alias("mx_date")).select(F.lit(name).alias("table_name"), "mx_date"))
+        for d, items in groups:
+            if d is df:
+                items.append((name, expr, guard))
+                break
+        else:
+            groups.append((df, [(name, expr, guard)]))
+    parts = []
+    for df, items in groups:
+        maxima = [F.to_date(F.max(expr if guard is None else F.when(guard, expr))).alias(f"__m{i}")
+                  for i, (_, expr, guard) in enumerate(items)]
+        stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(f"__m{i}").alias("mx_date"))
+                                      for i, (name, _, _) in enumerate(items)]))
+        parts.append(df.agg(*maxima).select(stacked.alias("s")).select("s.table_name", "s.mx_date"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
