@@ -53,3 +53,14 @@ def test_matches_union_find(spark, root, odd_root):
         expected = _union_find(rows)
         got = {x["VId"]: (x["cluster_id"], x["cluster_size"]) for x in contact_identity_clusters_job(spark, r).collect()}
         assert got == expected
+
+
+def test_long_chain_joins_into_one_cluster(spark):
+    # made-up chain of 24 contacts: neighbours share an email or an old-CRM id, alternately, ids shuffled
+    n = 24
+    order = [(i * 7) % n for i in range(n)]
+    rows = [(vid + 1, f"e{pos // 2}@x.test", (pos + 1) // 2 + 10_000) for pos, vid in enumerate(order)]
+    df = spark.createDataFrame(rows, "VId long, email string, amo_id long")
+    got = {r["VId"]: (r["cluster_id"], r["cluster_size"]) for r in contact_identity_clusters(df).collect()}
+    assert got == _union_find(rows)
+    assert set(got.values()) == {(1, n)}
