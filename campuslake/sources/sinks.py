@@ -12,18 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.operators.ranking import latest_per_key
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+from campuslake.sources.tables import path_exists
 
 
 def read_target(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The target table, or an empty frame with the columns of ``like`` when it does not exist yet."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], like.schema)
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that serves it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root``; filters and column pruning reach the Parquet scan."""
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
-        path = os.path.join(root, name)
+    """Read table ``name`` under ``root`` (``<name>.parquet``, or a folder ``<name>``); filters and
+    column pruning reach the Parquet scan."""
+    base = root.rstrip("/")
+    path = f"{base}/{name}.parquet"
+    if not path_exists(spark, path) and path_exists(spark, f"{base}/{name}"):
+        path = f"{base}/{name}"
     return spark.read.parquet(path)
 
 
