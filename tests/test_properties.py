@@ -70,3 +70,11 @@ def test_rank_within_matches_plain_window_on_a_hot_key(spark):
     fast = rank_within(rows, ["contact_id", "course"], order, F.date_trunc("minute", "date_created"), True)
     plain = rows.withColumn("rn", F.row_number().over(Window.partitionBy("contact_id", "course").orderBy(*order)))
     assert bag(fast.collect()) == bag(plain.collect())
+
+
+def test_lesson_progress_wide_has_119_columns(spark, root):
+    progress, courses = _tables(spark, root, "student_progress", "student_courses")
+    cols = learning.lesson_progress_wide(progress, courses).columns
+    assert len(cols) == 119 and cols[:7] == ["studentId", "courseId", "name", "contractType", "Course", "courseName",
+                                             "courseStartedAt"]
+    assert "quiz_correct_19" not in cols and "_q19" in cols
