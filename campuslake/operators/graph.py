@@ -1,11 +1,14 @@
 """Connected components over shared keys, without building pairs.
 
-Nodes that share a key (an email, an old-CRM id) are linked. Instead of emitting every pair of
-nodes within a key, which is quadratic in a popular key, labels move through the bipartite
-node-key graph: each key takes the least label of its nodes, each node the least label of its
-keys. Rounds repeat until no label changes; the number of rounds is the longest chain of links.
-Both steps are partially aggregated ``groupBy`` operations, and the labels are checkpointed each
-round so the lineage stays one round long.
+Nodes that share a key (an email, an old-CRM id) are linked. Each key first becomes a star: every
+member is linked to the key's least member, so a popular key yields one edge per member instead of
+one per pair. The stars are then merged with the large-star / small-star alternation (Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014): large-star links every larger neighbour of a
+node to the node's least neighbour, small-star links a node and its smaller neighbours to the least
+of them. Each step is a partially aggregated ``groupBy`` on the node plus a join back, and the edge
+set settles in a number of rounds that grows with the logarithm of the longest chain. At the end
+every component is a star around its least node. The edges are checkpointed each round, so the
+lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -22,22 +25,50 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def _one_way(e: DataFrame) -> DataFrame:
+    return e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    s = _both_ways(e)
+    least = s.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m"))
+    return (s.where(F.col("b") > F.col("a")).join(least, "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    s = _both_ways(e)
+    lower = s.where(F.col("b") < F.col("a"))
+    least = lower.groupBy("a").agg(F.min("b").alias("m"))
+    spokes = lower.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    centre = least.select("a", F.col("m").alias("b"))
+    return spokes.unionByName(centre).where(F.col("a") != F.col("b"))
+
+
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``nodes``; component = least node id of its component.
 
     ``memberships`` holds ``(node, key)`` rows; nodes without keys are components of their own.
     """
-    m = _checkpoint(memberships.select(node, key).distinct())
-    labels = _checkpoint(nodes.select(node).distinct().withColumn("label", F.col(node)))
+    m = memberships.select(node, key).distinct()
+    key_least = m.groupBy(key).agg(F.min(node).alias("__least"))
+    edges = _checkpoint(_one_way(m.join(key_least, key).where(F.col(node) != F.col("__least"))
+                                 .select(F.col(node).alias("a"), F.col("__least").alias("b"))))
     for _ in range(max_rounds):
-        key_min = m.join(labels, node).groupBy(key).agg(F.min("label").alias("kmin"))
-        offer = m.join(key_min, key).groupBy(node).agg(F.min("kmin").alias("offer"))
-        moved = labels.join(offer, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        moved = _checkpoint(moved)
-        labels = moved.select(node, "label")
-        if moved.where(F.col("changed")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        merged = _checkpoint(_one_way(_small_star(_large_star(edges))))
+        settled = (merged.exceptAll(edges).limit(1).count() == 0
+                   and edges.exceptAll(merged).limit(1).count() == 0)
+        edges = merged
+        if settled:
+            break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    centre = (_both_ways(edges).groupBy("a").agg(F.min("b").alias("mb"))
+              .select(F.col("a").alias(node), F.least("a", "mb").alias("component")))
+    return (nodes.select(node).distinct().join(centre, node, "left")
+            .select(node, F.coalesce(F.col("component"), F.col(node)).alias("component")))
