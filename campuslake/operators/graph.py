@@ -34,41 +34,43 @@ def _one_way(e: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    s = _both_ways(e)
-    least = s.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m"))
+    s = _checkpoint(_both_ways(e))
+    # Written out, so that the join below has a shuffle on either side and a node with very many
+    # neighbours is split over tasks.
+    least = _checkpoint(s.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m")))
     return (s.where(F.col("b") > F.col("a")).join(least, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    s = _both_ways(e)
-    lower = s.where(F.col("b") < F.col("a"))
-    least = lower.groupBy("a").agg(F.min("b").alias("m"))
+    lower = _checkpoint(_one_way(e)).select(F.col("b").alias("a"), F.col("a").alias("b"))
+    least = _checkpoint(lower.groupBy("a").agg(F.min("b").alias("m")))
     spokes = lower.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     centre = least.select("a", F.col("m").alias("b"))
     return spokes.unionByName(centre).where(F.col("a") != F.col("b"))
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node of ``nodes``; component = least node id of its component.
-
-    ``memberships`` holds ``(node, key)`` rows; nodes without keys are components of their own.
-    """
-    m = memberships.select(node, key).distinct()
-    key_least = m.groupBy(key).agg(F.min(node).alias("__least"))
-    edges = _checkpoint(_one_way(m.join(key_least, key).where(F.col(node) != F.col("__least"))
-                                 .select(F.col(node).alias("a"), F.col("__least").alias("b"))))
-    for _ in range(max_rounds):
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node in the links ``(a, b)``; component = least node it is linked to."""
+    edges = _checkpoint(_one_way(edges.where(F.col("a") != F.col("b"))))
+    while True:
         merged = _checkpoint(_one_way(_small_star(_large_star(edges))))
         settled = (merged.exceptAll(edges).limit(1).count() == 0
                    and edges.exceptAll(merged).limit(1).count() == 0)
         edges = merged
         if settled:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    centre = (_both_ways(edges).groupBy("a").agg(F.min("b").alias("mb"))
-              .select(F.col("a").alias(node), F.least("a", "mb").alias("component")))
-    return (nodes.select(node).distinct().join(centre, node, "left")
+    return (_both_ways(edges).groupBy("a").agg(F.min("b").alias("mb"))
+            .select(F.col("a").alias("node"), F.least("a", "mb").alias("component")))
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """``(node, component)`` for every node of ``nodes``; component = least node id of its component.
+
+    ``memberships`` holds ``(node, key)`` rows; nodes without keys are components of their own.
+    """
+    m = _checkpoint(memberships.select(node, key).distinct())
+    key_least = _checkpoint(m.groupBy(key).agg(F.min(node).alias("__least")))
+    centre = edge_components(m.join(key_least, key).select(F.col(node).alias("a"), F.col("__least").alias("b")))
+    return (nodes.select(node).distinct().join(centre.withColumnRenamed("node", node), node, "left")
             .select(node, F.coalesce(F.col("component"), F.col(node)).alias("component")))
