@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -57,7 +58,9 @@ def add_columns(df: DataFrame, column: str, adds: str,
         work = start()
         types = {f.name: to_arrow_type(f.dataType) for f in new}
         for part in small_batches(batches, column):
+            gc.disable()  # nothing here makes cycles, and collecting walks all tables of words
             out = work(part.column(column).to_pylist())
+            gc.enable()
             arrays = [part.column(c) for c in carried] + [pa.array(out[n], t) for n, t in types.items()]
             yield pa.RecordBatch.from_arrays(arrays, carried + list(types))
 

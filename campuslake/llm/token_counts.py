@@ -55,6 +55,7 @@ class Counter:
             (self.open_tokens if shown == token else self.closing_tokens).add_word(shown, (len(shown) << 20) + i)
         self.open_tokens.make_automaton()
         self.closing_tokens.make_automaton()
+        self.words: dict[str, bytes] = {}
         self.steps: dict[str, bytes] = {}
         self.totals: dict[str, int] = {}
         self.used, self.table_bytes = 0, table_bytes
@@ -132,8 +133,16 @@ class Counter:
 
     def _learn(self, pieces: Iterable[str]) -> None:
         cut = {p: (p, [(p, 0, len(p))]) if _PLAIN.fullmatch(p) else self._words(p) for p in pieces}
-        words = self.prefix_steps(list({word for _, parts in cut.values() for word, _, _ in parts}))
+        words = self.words
+        new = self.prefix_steps([w for w in {word for _, parts in cut.values() for word, _, _ in parts} if w not in words])
+        words.update(new)
+        self.used += 150 * len(new)
         for piece, (text, parts) in cut.items():
+            if len(parts) == 1 and len(parts[0][0]) == len(text) == parts[0][2] and text not in CONTRACTIONS:
+                packed = self.steps[piece] = words[parts[0][0]]
+                self.totals[piece] = sum(memoryview(packed).cast("h"))
+                self.used += 150 + len(text)
+                continue
             steps, at = [], 0
             for word, begin, stop in parts:
                 known = words[word]
@@ -148,11 +157,22 @@ class Counter:
             self.totals[piece] = sum(memoryview(packed).cast("h"))
             self.used += 300 + 3 * len(text)
 
+    @staticmethod
+    def _lowered(text: str | None) -> str:
+        """The text in lower case if it is Latin-1, where that keeps every position; fewer distinct pieces remain."""
+        try:
+            (text := text or "").encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text.lower()
+
     def count(self, texts: list[str | None]) -> tuple[list[bytes], list[int]]:
         """Step tables and totals of texts."""
-        parts = [self.specials.split(t) if self.specials and any(s in t for s in self.special) else [t] for t in (t or "" for t in texts)]
+        texts = map(self._lowered, texts)
+        parts = [self.specials.split(t) if self.specials and any(s in t for s in self.special) else [t] for t in texts]
         pieces = [[p if p in self.special else p.split(" ") for p in part if p] for part in parts]
         if self.used > self.table_bytes:
+            self.words.clear()
             self.steps.clear()
             self.totals.clear()
             self.used = 0
