@@ -46,9 +46,16 @@ def parse_any(c: Column | str, formats: list[str] | tuple[str, ...], blank_is_nu
     v = _c(c)
     if blank_is_null:
         v = F.nullif(v, F.lit(""))
-    parsed = [F.try_to_timestamp(v, F.lit(f)) for f in formats]
+    # read as UTC instants, so that no wall clock falls into a gap of the session zone
+    parsed = [F.try_to_timestamp(F.concat(v, F.lit(" +0000")), F.lit(f"{f} Z")) for f in formats]
     out = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return out.cast("timestamp_ntz")
+    return from_epoch_ntz((F.unix_micros(out) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+
+
+def minute_of_time(c: Column | str) -> Column:
+    """Whole minutes of a ``timestamp_ntz`` since 1970, whatever the session zone."""
+    c = _c(c)
+    return F.datediff(F.to_date(c), F.lit("1970-01-01")) * 1440 + F.hour(c) * 60 + F.minute(c)
 
 
 def shift_hms(base: Column | str, offset: Column | str) -> Column:

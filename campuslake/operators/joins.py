@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_lookup(fact: DataFrame, dim: DataFrame, fact_keys: list[str], dim_keys: list[str]) -> DataFrame:
+def left_lookup(fact: DataFrame, dim: DataFrame, fact_keys: list[str], dim_keys: list[str],
+                row_id: str | None = None) -> DataFrame:
     """``fact LEFT JOIN dim ON fact_keys = dim_keys``; output keeps fact columns then dim columns
-    other than ``dim_keys``."""
+    other than ``dim_keys``. Rows without a key are spread by ``row_id``, by default by all columns;
+    naming it lets unused columns stay unread."""
     has_key = None
     for k in fact_keys:
         cond = F.col(k).isNotNull()
         has_key = cond if has_key is None else has_key & cond
-    spread = F.xxhash64(*[F.col(c) for c in fact.columns])
+    spread = F.xxhash64(*([row_id] if row_id else fact.columns))
     fk = F.struct(F.when(has_key, F.lit(0)).otherwise(F.lit(1)).alias("n"),
                   F.when(has_key, F.lit(0).cast("bigint")).otherwise(spread).alias("s"),
                   *[F.col(k).alias(f"k{i}") for i, k in enumerate(fact_keys)])

@@ -77,14 +77,14 @@ def lead_rows(deals: DataFrame, contacts: DataFrame, stages: DataFrame, since: _
         "contract_type",
         parse_any("course_month", COURSE_MONTH_FORMATS).alias("course_month"),
     )
-    per_contact = per_contact.withColumn("contact_id", F.coalesce("contact_id", F.lit(-1).cast("bigint")))
     if since is not None:
         per_contact = per_contact.where(F.col("date_created") >= ntz(since))
     names = contacts.select("VId", full_name("firstname", "lastname").alias("contact_name"))
-    with_name = left_lookup(per_contact, names, ["contact_id"], ["VId"])
-    with_pipe = left_lookup(with_name, pipeline_names(stages), ["pipeline_id"], ["PipelineId"])
+    with_name = left_lookup(per_contact, names, ["contact_id"], ["VId"], "element_id")
+    with_pipe = left_lookup(with_name, pipeline_names(stages), ["pipeline_id"], ["PipelineId"], "element_id")
     out = with_pipe.select(
-        "date_created", "date_closed", "element_id", "contact_id",
+        "date_created", "date_closed", "element_id",
+        F.coalesce("contact_id", F.lit(-1).cast("bigint")).alias("contact_id"),  # after the lookup, which spreads missing keys
         F.coalesce("contact_name", F.lit(" ")).alias("name"),
         "responsible_user_id", F.col("PipelineLabel").alias("pipeline"), "course", "lead_source", "lead_medium",
         "lead_campaign", "lead_content", "lead_term", "source_key", "status_id", "sale", "loss_reason",

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campuslake.functions.times import ntz
+from campuslake.functions.times import minute_of_time, ntz
 from campuslake.operators.ranking import rank_within
 from campuslake.operators.reshape import date_spine
 from campuslake.operators.rules import CAMPAIGN_DEFAULT, CAMPAIGN_RULES, CONTENT_DEFAULT, CONTENT_RULES, classify
@@ -43,7 +43,7 @@ def rank_leads(leads: DataFrame, keys: list[str], name: str = "rn") -> DataFrame
     Groups are split by creation minute: a hot key is spread over its minutes, and its offset table
     has at most one row per minute of the data's time span, however many leads it holds.
     """
-    return rank_within(leads, keys, _newest_first(), F.date_trunc("minute", "date_created"), True, name)
+    return rank_within(leads, keys, _newest_first(), minute_of_time("date_created"), True, name)
 
 
 def keep_newest_or_unqualified(ranked: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Readers for payloads landed as files: JSON session arrays, per-session report folders,
 CSV exports with differing header layouts, XML records and stacked sheets.
 
-All of them are distributed scans under a declared schema; the only thing brought to the driver
-is the header layout of each CSV file.
+All of them are distributed scans under a declared schema; nothing is brought to the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,8 @@ REPORT_FILE_SCHEMA = T.StructType([T.StructField("participants", T.ArrayType(PAR
 EXPORT_COLUMNS = ["name", "email", "registration_time", "session_time", "join_time", "exit_time",
                   "attendance_minutes", "attendance_pct", "focus_pct"]
 
+MAX_CELLS = 64  # cells read of a CSV line
+
 CSV_OPTIONS = {"quote": "\"", "escape": "\"", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
@@ -41,46 +42,58 @@ def scan_keyed_reports(spark: SparkSession, path: str, schema: T.StructType = RE
     return spark.read.schema(schema).json(path)
 
 
-def export_layouts(spark: SparkSession, path: str, columns: list[str], file_column: str,
-                   only: list[str] | None = None) -> dict[tuple[str, ...], list[str]]:
-    """Header layout of every CSV file under ``path`` (partition folders ``file_column=<name>``), or of
-    the files ``only`` under it.
+def _export_cells(spark: SparkSession, path: str, file_column: str, only: list[str] | None) -> DataFrame:
+    """Every line of the exports, header included, as cells by position, with the file's path and folder name."""
+    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(MAX_CELLS)]
+    raw = (spark.read.schema(T.StructType([*cells, T.StructField(file_column, T.StringType())]))
+           .options(**CSV_OPTIONS).option("header", False).option("basePath", path).csv(only or path))
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col(file_column).alias("file"), *[c.name for c in cells])
+
+
+def _by_header(columns: list[str], report: bool):
+    """Map cells to ``columns`` by the first line of each file, or list files whose first line names none of them.
 
-    A distributed scan finds the header line of each file; the driver receives one small row per file.
+    A file with quoted line breaks is never split, so its lines arrive in order, header first.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("header", False).option("basePath", path).csv(only or path)
-    data_cols = [c for c in raw.columns if c != file_column]
-    wanted = sorted(columns)
-    cells = F.array(*[F.col(c) for c in data_cols])
-    headers = (raw.select(F.col("_metadata.file_path").alias("f"), cells.alias("h"))
-               .where(F.array_sort(F.col("h")) == F.array(*[F.lit(c) for c in wanted]))
-               .dropDuplicates(["f"]).collect())
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for r in headers:
-        groups[tuple(r["h"])].append(unquote(r["f"]))
-    return groups
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, places = None, {}
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            cuts = [i for i in range(len(paths)) if i == 0 or paths[i] != paths[i - 1]] + [len(paths)]
+            for begin, end in zip(cuts, cuts[1:]):
+                part = batch.slice(begin, end - begin)
+                if paths[begin] != path:
+                    path = paths[begin]
+                    header = [(part.column(f"c{i}")[0].as_py() or "").strip() for i in range(MAX_CELLS)]
+                    places = {c: f"c{header.index(c)}" for c in columns if c in header}
+                    if report and not places:
+                        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([",".join(header).rstrip(",")])], ["path", "header"])
+                    part = part.slice(1)
+                if not report and places:
+                    cells = [part.column(places[c]) if c in places else pa.nulls(part.num_rows, pa.string()) for c in columns]
+                    yield pa.RecordBatch.from_arrays([part.column("file"), *cells], ["file", *columns])
+
+    return run
 
 
 def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
                  file_column: str = "file_name", only: list[str] | None = None) -> DataFrame:
-    """CSV exports whose files list ``columns`` in varying orders, matched by header name.
+    """CSV exports with ``columns`` in any order, more or fewer, each file read by its own header in one pass.
 
-    Files are grouped by header layout and each group is read with its own positional schema;
-    ``file_column`` comes from the partition folder each file sits in. Blank cells read as null.
+    Columns a file lacks and blank cells read as null. ``file_column`` comes from the partition folder each
+    file sits in. A file whose first line names none of the columns has no readable rows;
+    :func:`unreadable_exports` lists such files.
     """
-    parts = []
-    for layout, files in sorted(export_layouts(spark, path, columns, file_column, only).items()):
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in layout]
-                              + [T.StructField(file_column, T.StringType())])
-        df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).option("basePath", path)
-              .csv(files))
-        parts.append(df.select(file_column, *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns]))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in [file_column] + columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    text = ", ".join(f"`{c}` string" for c in columns)
+    rows = _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, False), f"file string, {text}")
+    return rows.select(F.col("file").alias(file_column), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+def unreadable_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
+                       file_column: str = "file_name", only: list[str] | None = None) -> DataFrame:
+    """``(path, header)`` of export files whose first line names none of ``columns``."""
+    return _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, True), "path string, header string")
 
 
 def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | None = None) -> DataFrame:
