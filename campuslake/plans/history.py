@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslake.plans.crm import crm_stages_load_job
+from campuslake.sources.tables import scan_table
+
 # Pipeline name -> column prefix in the warehouse; other pipeline names are used as they are.
 PIPELINE_PREFIXES = {"Main pipeline #1": "main_", "Webinar pipeline": "webinar_", "Job Application Service": "jas_"}
 
@@ -66,3 +69,7 @@ def deal_history_load(history: DataFrame, stage_dim: DataFrame) -> DataFrame:
             v = F.when(F.isnan(d), F.lit(None)).otherwise(F.bround(d, 0))
         cols.append(v.alias(n))
     return history.select(*cols)
+
+
+def deal_history_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return deal_history_load(scan_table(spark, root, "deal_history"), crm_stages_load_job(spark, root))

@@ -62,7 +62,7 @@ def lead_dedup(leads: DataFrame) -> DataFrame:
 
 
 def lead_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    return lead_dedup(_leads(spark, root))
+    return lead_dedup(all_leads(spark, root))
 
 
 def content_label(c: Column | str = "lead_content") -> Column:
@@ -78,7 +78,7 @@ def lead_content_labels(leads: DataFrame) -> DataFrame:
 
 
 def lead_content_labels_job(spark: SparkSession, root: str) -> DataFrame:
-    return lead_content_labels(_leads(spark, root))
+    return lead_content_labels(all_leads(spark, root))
 
 
 def _won() -> Column:
@@ -113,7 +113,7 @@ def lead_outcomes(leads: DataFrame) -> DataFrame:
 
 
 def lead_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
-    return lead_outcomes(_leads(spark, root))
+    return lead_outcomes(all_leads(spark, root))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -142,7 +142,7 @@ def paid_lead_totals(leads: DataFrame, contact_rows: DataFrame, source: str,
 
 
 def paid_lead_totals_job(spark: SparkSession, root: str, source: str = "facebook") -> DataFrame:
-    return paid_lead_totals(_leads(spark, root), contacts_load(scan_table(spark, root, "crm_contacts")), source)
+    return paid_lead_totals(all_leads(spark, root, PAID_SINCE), contacts_load(scan_table(spark, root, "crm_contacts")), source)
 
 
 def _ad_labels(campaigns: DataFrame, network: str) -> DataFrame:
@@ -213,7 +213,7 @@ def crm_leads_report(leads: DataFrame) -> DataFrame:
 
 
 def crm_leads_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return crm_leads_report(_leads(spark, root))
+    return crm_leads_report(all_leads(spark, root))
 
 
 def email_lead_detail(leads: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def email_lead_detail(leads: DataFrame) -> DataFrame:
 
 
 def email_lead_detail_job(spark: SparkSession, root: str) -> DataFrame:
-    return email_lead_detail(_leads(spark, root))
+    return email_lead_detail(all_leads(spark, root))
 
 
 def intro_course_daily_leads(leads: DataFrame, as_of: _dt.date, start: _dt.date = INTRO_START) -> DataFrame:
@@ -252,12 +252,14 @@ INTRO_AS_OF = _dt.date(2023, 1, 1)
 
 
 def intro_course_daily_leads_job(spark: SparkSession, root: str, as_of: _dt.date = INTRO_AS_OF) -> DataFrame:
-    return intro_course_daily_leads(_leads(spark, root), as_of)
+    return intro_course_daily_leads(all_leads(spark, root), as_of)
 
 
-def _leads(spark: SparkSession, root: str) -> DataFrame:
+def all_leads(spark: SparkSession, root: str, since: _dt.date | None = None) -> DataFrame:
+    """Lead rows, of ``since`` and later only where given: older leads never change a newer one's rank."""
+    start = None if since is None else _dt.datetime.combine(since, _dt.time())
     return lead_rows(scan_table(spark, root, "crm_deals"), scan_table(spark, root, "crm_contacts"),
-                     scan_table(spark, root, "crm_stages"))
+                     scan_table(spark, root, "crm_stages"), start)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.text import digit_suffix, first_token
 from campuslake.functions.times import date_token_to_date, ntz, parse_any
-from campuslake.plans.leads import keep_newest_or_unqualified, not_test, outcome_columns, rank_leads
+from campuslake.plans.leads import all_leads, keep_newest_or_unqualified, not_test, outcome_columns, rank_leads
+from campuslake.sources.tables import scan_table
 
 WEBINAR_LISTS_SINCE = _dt.date(2021, 10, 1)
 LIST_NAME_FIXES = {"webinar_mqa_291121": "webinar_mqa_301121"}  # one list was named with the wrong date
@@ -71,3 +72,35 @@ def email_performance_report(stats: DataFrame, leads: DataFrame) -> DataFrame:
             .agg(F.sum("revenue").alias("revenue"), F.sum("sales").cast("bigint").alias("sales"),
                  F.count(F.lit(1)).alias("leads"))
             .orderBy(F.col("dt").desc_nulls_last()))
+
+
+LIST_FIELDS = "listid bigint, listname string, listsize bigint"
+
+
+def landed_lists(records: DataFrame) -> DataFrame:
+    """``(id, name, size)`` of the mailing lists among landed XML records; the record with the total of all lists has no name."""
+    found = records.select(F.from_xml("record", LIST_FIELDS).alias("r")).where(F.col("r.listname").isNotNull())
+    return found.select(F.col("r.listid").alias("id"), F.col("r.listname").alias("name"), F.col("r.listsize").alias("size"))
+
+
+def landed_stats(records: DataFrame) -> DataFrame:
+    """Daily statistics among landed XML records; a day fetched again counts as last fetched."""
+    fields = "date string, " + ", ".join(f"{c} string" for c in STAT_COUNTERS)
+    found = records.select("record_no", F.from_xml("record", fields).alias("r")).where(F.col("r.date").isNotNull())
+    return found.groupBy("r.date").agg(F.max_by("r", "record_no").alias("r")).select("r.*")
+
+
+def webinar_lists_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return webinar_lists_load(landed_lists(scan_table(spark, root, "mailing_records")))
+
+
+def first_lesson_lists_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return first_lesson_lists_load(landed_lists(scan_table(spark, root, "mailing_records")))
+
+
+def mailing_stats_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return mailing_stats_load(landed_stats(scan_table(spark, root, "mailing_records")))
+
+
+def email_performance_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return email_performance_report(mailing_stats_load_job(spark, root), all_leads(spark, root))

@@ -19,3 +19,19 @@ def new_york(spark):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_same_result_in_another_zone(new_york, root, duck, job, sql):
     assert bag(job(new_york, root).collect()) == bag(duck.execute(sql).fetchall())
+
+
+def test_parsing_and_minutes_under_a_zone_with_a_clock_gap(spark):
+    from campuslake.functions.times import minute_of_time, parse_any
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        rows = spark.createDataFrame([("2022-03-27 02:30:00",), ("2022-10-30 02:30:00",), ("no time",)], "t string")
+        parsed = rows.select(parse_any("t", ["yyyy-MM-dd HH:mm:ss"]).alias("p"))
+        got = parsed.selectExpr("cast(p as string) p").collect()
+        minutes = [r[0] for r in parsed.select(minute_of_time("p")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.p for r in got] == ["2022-03-27 02:30:00", "2022-10-30 02:30:00", None]
+    assert minutes[1] - minutes[0] == 217 * 1440 and minutes[2] is None

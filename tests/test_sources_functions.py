@@ -71,3 +71,12 @@ def test_cli_runs_a_job(spark, root):
     out = os.path.join(tempfile.mkdtemp(prefix="campuslake-cli-"), "stages")
     cli.main(["crm_stages_load", root, out, "--master", "local[2]"])
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{root}/crm_stages.parquet").count()
+
+
+def test_numbers_in_note_parameters_stay_as_written(spark):
+    from campuslake.plans.notes import note_params_fields
+
+    texts = ['{"text": 1.50, "service": 100.0}', '{"service": {"text": 2.0}, "text": 7}', '{"text": "1.0"}', '{"text": 1e2']
+    notes = spark.createDataFrame([(i, "n", t) for i, t in enumerate(texts)], "id long, note_type string, params string")
+    got = {r.id: (r.text, r.service) for r in note_params_fields(notes).collect()}
+    assert got == {0: ("1.50", "100.0"), 1: ("7", None), 2: ("1.0", None), 3: (None, None)}
