@@ -89,6 +89,8 @@ class Machine:
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Side of the machine's border for each word; a long one counts by its most toxic stretch."""
+        if len(words) > 10_000:
+            return np.concatenate([self.margins(words[i:i + 10_000]) for i in range(0, len(words), 10_000)])
         parts = [_pieces(w) for w in words]
         flat = [p for part in parts for p in part]
         total = np.zeros(len(flat))
@@ -147,7 +149,7 @@ def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int
     good = values > 1e-4 * values[-1]
     whiten = vectors[:, good] / np.sqrt(values[good])
     project = (basis.T @ whiten).astype(np.float32)
-    features = lambda words: np.vstack([_kernel_map([w[:LONG] for w in words[i:i + 500]]) @ project for i in range(0, len(words), 500)])
+    features = lambda words: np.vstack([_kernel_map([w[:LONG] for w in words[i:i + 200]]) @ project for i in range(0, len(words), 200)])
     hard = calm[:2000] + calm[2000::50]
     for _ in range(rounds):
         positive = list((Counter(chosen) | Counter(telling)).items())
@@ -183,10 +185,11 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", rows: int = 5000) -> Machine:
     """Machine trained on at most ``rows`` labelled texts; without examples of both labels it finds nothing toxic."""
-    sample = add_columns(labelled_sample(docs, labels, label, rows, key, text), "text", "words array<string>",
-                         lambda: lambda texts: {"words": [sorted(set(words_of(t))) for t in texts]}).select("words", "label")
+    sample = add_columns(labelled_sample(docs, labels, label, rows, key, text), "text", "words string",
+                         lambda: lambda texts: {"words": ["\n".join(sorted(set(words_of(t)))) for t in texts]}).select("words", "label")
     found = sorted((r["words"], r["label"]) for r in sample.collect())
-    return train([w for w, _ in found], [y for _, y in found])
+    one: dict[str, str] = {}  # texts share their words; hold each once
+    return train([[one.setdefault(w, w) for w in words.split("\n") if w] for words, _ in found], [y for _, y in found])
 
 
 class Margins(dict):
@@ -200,9 +203,7 @@ class Margins(dict):
         if len(self) > 500_000:
             self.clear()
         new = [w for w in words if w not in self]
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            self.update(zip(part, self.machine.margins(part).tolist()))
+        self.update(zip(new, self.machine.margins(new).tolist()))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, text: str = "text", score: str = "score", evidence: str = "evidence") -> DataFrame:
