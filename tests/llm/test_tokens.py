@@ -11,7 +11,7 @@ from campuslake.llm import bpe, token_counts
 
 BYTE, WORD = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 PIECES = ["a", "b", "the", "ing", "  ", " ", " ", "\n", "\t", "\r\n", "'s", "'re", "don't", "1", "23", "!", "...", "é", "é", "ß", "\xa0", "中", "文", "😀",
-          "<|endoftext|>", "\x1c", "\x85", "​", "aaaa", "====", "ำ", "﻿", "\x00", "THE", "İ", "Σ"]
+          "<|endoftext|>", "<|ENDOFTEXT|>", "\x1c", "\x85", "​", "aaaa", "====", "ำ", "﻿", "\x00", "THE", "İ", "Σ"]
 
 
 @pytest.fixture(scope="module")
