@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.plans import ads, crm, forms, identity, learning, leads, monitor, notes, propensity, webinars
+from campuslake.plans import (ads, crm, customers, flow, forms, funnel, history, identity, learning, leads, mailing, monitor, notes,
+                              propensity, reports, service, webinars)
 from campuslake.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -61,6 +62,20 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "distinct_offer_companies": learning.distinct_offer_companies_job,
     "latest_student_scores": learning.latest_student_scores_job,
     "student_data_check": learning.student_data_check_job,
+    "deal_history_load": history.deal_history_load_job,
+    "webinar_lists_load": mailing.webinar_lists_load_job,
+    "first_lesson_lists_load": mailing.first_lesson_lists_load_job,
+    "mailing_stats_load": mailing.mailing_stats_load_job,
+    "email_performance_report": mailing.email_performance_report_job,
+    "webinar_funnel_report": funnel.webinar_funnel_report_job,
+    "legacy_webinar_leads": funnel.legacy_webinar_leads_job,
+    "service_kpis_monthly": service.service_kpis_monthly_job,
+    "first_lesson_sales_report": reports.first_lesson_sales_report_job,
+    "intro_course_daily_report": reports.intro_course_daily_report_job,
+    "revenue_reconciliation": customers.revenue_reconciliation_job,
+    "customer_overview": customers.customer_overview_job,
+    "stage_flow_report": flow.stage_flow_report_job,
+    "lead_response_times": flow.lead_response_times_job,
 }
 
 

@@ -85,3 +85,17 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     ordering = F.struct(*[F.col(c) for c in order])
     packed = F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("__row")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """``keys`` and the exact median of the non-null numbers in ``value``: the mean of the two middle ones for an even count.
+
+    Values are ranked in buckets of one unit, so no task holds the values of a whole group.
+    """
+    known = df.where(F.col(value).isNotNull()).select(*keys, value)
+    ranked = rank_within(known, keys, [F.col(value)], F.floor(value), bucket_desc=False, name="__place")
+    counts = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).alias("c")
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    middle = F.col("__place").isin(F.expr("(__n + 1) div 2"), F.expr("__n div 2 + 1"))
+    return (ranked.alias("r").join(counts, same).where(middle)
+            .groupBy(*[F.col(f"r.{k}").alias(k) for k in keys]).agg(F.avg(f"r.{value}").alias(name)))

@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.json import variant_text
 from campuslake.functions.text import last_chars_clean
 from campuslake.functions.times import ntz
 from campuslake.operators.rules import FIELD_LABEL_RULES, LIST_LABEL_DEFAULT, LIST_LABEL_RULES, classify
+from campuslake.plans import forms, webinars
 from campuslake.plans.crm import WON_STAGE
+from campuslake.plans.mailing import webinar_lists_load_job
+from campuslake.sources.tables import scan_table
 
 LEGACY_SINCE = _dt.datetime(2021, 11, 1)
 ATTRIBUTING_FIELDS = ["utm_campaign_lead", "Course label"]
@@ -74,3 +77,24 @@ def webinar_funnel_report(spend: DataFrame, signups: DataFrame, tokens: DataFram
             "bo_revenue", "bo_sales", "pp_sales", "pp_revenue"]
     w = Window.partitionBy("webinar_date", "label").orderBy(*[F.col(c).asc_nulls_last() for c in cols[2:]])
     return f.select(*cols, F.row_number().over(w).alias("rn")).orderBy(F.col("webinar_date").desc_nulls_last())
+
+
+def landed_legacy(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Leads and contacts of the old CRM among landed records, as :func:`legacy_lead_totals` takes them; a lead has a row per custom field."""
+    names = F.transform(F.try_variant_get(F.try_parse_json("custom_fields"), "$", "array<variant>"), lambda f: variant_text(f, "$.name"))
+    leads = records.where(F.col("kind") == "lead").select(
+        "main_contact_id", F.col("status_id").cast("string").alias("status_id"), "sale", "created_at", F.explode(names).alias("custom_fields_name"))
+    return leads, records.where(F.col("kind") == "contact").select(F.col("record_id").alias("id"), "custom_fields")
+
+
+def legacy_webinar_leads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Old-CRM deals per webinar label and date token, through the custom fields of their contacts."""
+    totals = legacy_lead_totals(*landed_legacy(scan_table(spark, root, "backoffice_records")))
+    return totals.select("lead_label", "web_date", "leads_amo", "contracts_all", "payment_all")
+
+
+def webinar_funnel_report_job(spark: SparkSession, root: str) -> DataFrame:
+    records = scan_table(spark, root, "backoffice_records")
+    return webinar_funnel_report(webinars.webinar_ad_spend_job(spark, root), forms.form_signups_by_ad_job(spark, root),
+                                 webinars.webinar_session_tokens_job(spark, root), *landed_legacy(records),
+                                 webinar_lists_load_job(spark, root), records.where(F.col("kind") == "revenue"))

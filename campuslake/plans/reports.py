@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.times import before_after
 from campuslake.operators.rules import LIST_COURSE_DEFAULT, LIST_COURSE_RULES, classify
-from campuslake.plans.leads import EXCLUDED_NAME_WORDS, QUALIFICATION, REACTIVATION, intro_course_daily_leads
-from campuslake.plans.crm import WON_STAGE
+from campuslake.plans.crm import WON_STAGE, contacts_load_job
+from campuslake.plans.leads import EXCLUDED_NAME_WORDS, INTRO_AS_OF, QUALIFICATION, REACTIVATION, all_leads, intro_course_daily_leads
+from campuslake.plans.mailing import first_lesson_lists_load_job
+from campuslake.plans.webinars import first_lesson_sessions_job
+from campuslake.sources.tables import scan_table
 
 INTRO_COURSE_NAME = "Sales Training Introduction Course"
 INTRO_COURSE_ID = 457
@@ -88,3 +91,25 @@ def first_lesson_sales_report(lessons: DataFrame, lesson_lists: DataFrame, leads
         "date_closed", "student_name", "email", F.coalesce("sale", F.lit(0)).alias("sale"), "bo_amount",
         F.coalesce("public", F.lit(0)).alias("public"), "size", "participants", "non_participating",
         before_after("date_closed", "lesson_dt").alias("stage"), F.row_number().over(w).alias("rn"))
+
+
+def intro_course_daily_report_job(spark: SparkSession, root: str, as_of: _dt.date = INTRO_AS_OF) -> DataFrame:
+    """The daily funnel from the landed activity records; groups of one day are added up."""
+    records = scan_table(spark, root, "activity_records")
+    daily = lambda kind, name: (records.where(F.col("kind") == kind)
+                                .groupBy(F.to_date("created_at").alias("DAY"), F.col("course_id").alias("courseId"), F.col("course_name").alias("courseName"))
+                                .agg(F.sum("students").alias(name)))
+    requests = records.where(F.col("kind") == "request").select(
+        F.col("created_at").alias("recordedAt"), F.col("course_id").alias("courseId"), F.col("button_text").alias("buttonText"))
+    material = records.where(F.col("kind") == "material").select(
+        F.col("created_at").alias("recordedAt"), F.col("course_id").alias("courseId"), F.col("students").alias("clickedStudentsCount"), F.col("clicks").alias("clicksCount"))
+    return intro_course_daily_report(daily("login", "loggedIn"), requests, daily("video", "userViews"), material, all_leads(spark, root), as_of)
+
+
+def first_lesson_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales around first lessons, with the invoices among the landed back-office records."""
+    billed = scan_table(spark, root, "backoffice_records").where(F.col("kind") == "invoice")
+    interactions = billed.select(F.col("record_id").alias("id"), "email", "amount", F.col("is_public").cast("int").alias("isCreatedInPublic"))
+    invoices = billed.select(F.col("record_id").alias("interactionId"), F.col("payment_type").alias("paymentType"), F.col("is_paid").cast("int").alias("isPaid"))
+    return first_lesson_sales_report(first_lesson_sessions_job(spark, root), first_lesson_lists_load_job(spark, root), all_leads(spark, root),
+                                     contacts_load_job(spark, root), interactions, invoices)

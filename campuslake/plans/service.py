@@ -10,14 +10,17 @@ Months come from the applications of students with a non-service course; other m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslake.sources.tables import scan_table
+
 JOB_BOARDS = {"glassdoor": "glassdoor", "indeed": "indeed", "monster": "monster", "zip": "ziprecruiter",
               "dice": "dice"}  # output prefix -> job board name
 MISSED_STATUSES = ["busy", "no-answer", "failed"]
 PRICE_EASY, PRICE_COMPANY = 0.3, 0.47
 SERVICE_LABEL = "jas"
+TEST_OPERATORS = ("Igor", "test", "operator")  # accounts that staff use for trials
 
 
 def _month(c: str) -> Column:
@@ -102,3 +105,22 @@ def service_kpis_monthly(jas_users: DataFrame, user_courses: DataFrame, courses:
               "all_st_duration_below_80", "all_st_duration_over_300", "offers", "jas_offers_1", "jas_offers_0",
               "running_time", "working_time", "avg_duration"] + list(flags))
     return out.select(*order, F.lit(PRICE_EASY).alias("price_easy"), F.lit(PRICE_COMPANY).alias("price_company"))
+
+
+def service_kpis_monthly_job(spark: SparkSession, root: str, excluded_operators: tuple[str, ...] = TEST_OPERATORS) -> DataFrame:
+    """The monthly measures from the landed activity records, whose accounts carry their users' course labels."""
+    records = scan_table(spark, root, "activity_records")
+    of = lambda kind, **columns: records.where(F.col("kind") == kind).select(*[F.col(c).alias(n) for n, c in columns.items()])
+    number = lambda df, flag: df.withColumn(flag, F.col(flag).cast("int"))
+    accounts = of("account", id="record_id", jasUserId="user_id", labels="course_labels")
+    taken = accounts.select(F.col("jasUserId").alias("userId"), F.explode("labels").alias("courseId"))
+    courses = taken.select(F.col("courseId").alias("id")).distinct()
+    sent = number(of("application", id="record_id", createdAt="created_at", jasAccountId="account_id", operatorId="operator_id", name="operator_name",
+                     jobName="job_name", applyCompany="company", jobboard="job_board", isEasy="is_easy"), "isEasy")
+    return service_kpis_monthly(
+        accounts.select(F.col("jasUserId").alias("id")).distinct(), taken, courses.withColumn("learningArea", F.col("id")),
+        courses.withColumn("labelName", F.col("id")), accounts.drop("labels"), sent.drop("name"),
+        sent.where(F.col("operatorId").isNotNull()).groupBy(F.col("operatorId").alias("id")).agg(F.min("name").alias("name")),
+        of("phone_event", createdAt="created_at", type="type", status="status", duration="duration"),
+        number(of("offer", DATE="offer_date", isByJas="is_by_service"), "isByJas"),
+        number(of("work_minute", createdAt="created_at", isActive="is_active"), "isActive"), list(excluded_operators))
