@@ -45,6 +45,24 @@ def mod_97(account: Column) -> Column:
     return F.aggregate(F.split(turned, "(?!^)(?!$)"), F.lit(0), step) == 1
 
 
+# length of an account number by country, check digits and country included
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _accounts() -> str:
+    """Account numbers, in one piece or in groups of four, that end where their country's numbers do and not with the words after them."""
+    def rest(n: int) -> str:
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+
+    each = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(n)}" for n, countries in ACCOUNT_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{each})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: the pattern, the text any match needs, the check and the words that go with it."""
@@ -66,8 +84,7 @@ KINDS = [
          lambda m: F.length(_digits(m)).between(13, 19) & luhn(_digits(m)), "card|visa|credit|karte|carte|tarjeta", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
          lambda m: F.length(_digits(m)).between(9, 15), "phone|call|tel|mobile|telefon", 0.6),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[ A-Z0-9]",
-         lambda m: F.length(F.regexp_replace(m, " ", "")).between(15, 34) & mod_97(m), "iban|account|bank|konto|compte|cuenta", 0.8),
+    Kind("iban", _accounts(), "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[ A-Z0-9]", mod_97, "iban|account|bank|konto|compte|cuenta", 0.8),
 ]
 
 NEAR = 40

@@ -51,6 +51,18 @@ def test_personal_data_equals_plain_patterns(spark):
         assert clean[i] == (text if text is None else expected + text[at:])
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # example numbers that banks print in their guides, of no one
+    numbers = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466",
+               "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    numbers += [n.replace(" ", "") for n in numbers]
+    after = ["", " EUR 250", " 2500 EUR", " A", ", ok", " BE68 5390 0754 7034"]
+    texts = [f"PAY {n}{a}" for n in numbers for a in after]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact(docs, kinds=[k for k in pii.KINDS if k.name == "iban"]).collect()}
+    assert [clean[i] for i in range(len(texts))] == [f"PAY <iban>{a if 'BE68' not in a else ' <iban>'}" for _ in numbers for a in after]
+
+
 def plain_measures(text):
     space = " \t\n\x0b\x0c\r"
     split = lambda t: [w for w in re.split(f"[{space}]+", t) if w]
