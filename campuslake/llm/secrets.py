@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from campuslake.llm.spans import match_begins
 
-# a run of key characters with a digit in it
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+KEY_NAME = r"(?i:password|passwd|passphrase|passwort|pwd|secret|token|credentials?|(?:api|access|account|auth|private|secret|signing|encryption)[ _-]?key)"
+# what stands between a key name and its value; the lengths are bounded, as places to look back at must be
+BETWEEN = r"[\"']?[\x20\t]{0,3}[:=]{1,2}>?[\x20\t]{0,3}[\"']?"
+INTRODUCED = rf"(?:(?<=[:=]>?[\x20\t]{{0,3}}[\"']?)(?<={KEY_NAME}{BETWEEN})|(?<=(?i:bearer)[\x20\t][\"']?))"
+# up to the closing quote, the next parameter of a link, or the blank, without punctuation before it
+VALUE = r"(?![\"']|(?<=[:=])[=>])(?:(?<=[\"'])[^\s\"']++|(?<=[?&][A-Za-z_-]{1,20}=)[^\s\"'&#]++|(?<![\"'])\S*[^\s\"',;.)\]}>])"
+# whatever a key name introduces, and any run of key characters with a digit in it
+CANDIDATE = rf"(?<=[:=>\x20\t\"']){INTRODUCED}{VALUE}|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{{12,}}+"
 BEFORE = 40
 DICTIONARY = ["the", "and", "for", "that", "with", "from", "this", "test", "example", "sample", "page", "file", "data", "version", "image",
               "der", "die", "und", "que", "les", "des", "para", "con", "por"]

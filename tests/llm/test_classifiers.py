@@ -67,3 +67,14 @@ def test_secrets_are_told_from_other_long_runs(spark):
     model = secrets.train(labelled.where("doc_id < 300"))
     kept = secrets.find_secrets(found.where("doc_id >= 300"), model).collect()
     assert {r.doc_id for r in kept} == {i for i in range(300, 600) if i % 3 == 0}
+
+
+def test_whatever_a_key_name_introduces_is_a_candidate(spark):
+    # made-up passwords and keys
+    cases = {"password=Abc12345 ok": ["Abc12345"], 'API_KEY: "abcdefghijklmnop", ok': ["abcdefghijklmnop"], "é pwd = p@ss;w0rd!x, ok": ["p@ss;w0rd!x"],
+             "{'secret': 'x=1>y'}": ["x=1>y"], "Bearer a.b.c": ["a.b.c"], "http://h/?token=abc&page=2": ["abc"], "token => q1": ["q1"], "a token of it": [],
+             "token = \"0123456789abcdef\" and 9876543210123456": ["0123456789abcdef", "9876543210123456"], "password=": [], "token=" + "," * 50_000: []}
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(cases)], "doc_id long, text string, source string")
+    rows = secrets.candidates(docs).orderBy("doc_id", "begin").collect()
+    for i, (text, expected) in enumerate(cases.items()):
+        assert [(r.secret, text[r.begin:r.end]) for r in rows if r.doc_id == i] == [(e, e) for e in expected], text[:100]
