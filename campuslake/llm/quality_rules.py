@@ -14,6 +14,7 @@ from campuslake.llm.spans import let
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+STRETCH = 2000  # words among which distinct ones are counted, as their share falls with the length of a text
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals"]
 
@@ -39,6 +40,14 @@ def _repeated_words(words: Column) -> Column:
     return F.when(n > WINDOW, let(runs, covered)).otherwise(0)
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of a text, or the sum over its stretches of :data:`STRETCH` words; the last one ends with the text."""
+    n = F.size(words)
+    begins = F.sequence(F.lit(1), n, F.lit(STRETCH))
+    each = lambda total, i: total + F.size(F.array_distinct(F.slice(words, F.least(i, n - (STRETCH - 1)), STRETCH)))
+    return F.when(n > STRETCH, F.aggregate(begins, F.lit(0), each)).otherwise(F.size(F.array_distinct(words)))
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the columns :data:`MEASURES` of every whole ``text``; null and blank texts have zeros."""
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -49,7 +58,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(
             F.size(words), F.length(joined), F.length(joined) - F.length(F.regexp_replace(joined, "[#*$%&|<>]+", "")),
             let(lines, lambda x: F.struct((F.size(x) - F.size(F.array_distinct(x))).alias("dup"), F.size(x).alias("all"))),
-            _repeated_words(words), F.size(F.array_distinct(words)),
+            _repeated_words(words), _distinct_words(words),
             F.length(joined) - F.length(F.regexp_replace(joined, "[A-Z]+", "")))
 
     found = let(F.array_remove(F.split(whole, SPACE), ""), of_words)
@@ -67,7 +76,7 @@ RULES = {
     "symbol_heavy": "10 * n_symbols > n_words",
     "repeated_lines": "n_lines >= 4 and 100 * n_dup_lines > 30 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
-    "few_distinct_words": "n_words >= 50 and n_words < 2000 and 100 * n_distinct_words < 20 * n_words",
+    "few_distinct_words": f"n_words >= 50 and 100 * n_distinct_words < 20 * if(n_words < {STRETCH}, n_words, {STRETCH} * ceil(n_words / {STRETCH}))",
     "capitals": "100 * n_capitals > 40 * word_chars",
 }
 

@@ -91,6 +91,17 @@ def test_measurements_bits_and_ablations(spark):
         assert table[rule] == (sum(r.failures >> bit & 1 for r in got.values()), sum(r.failures == 1 << bit for r in got.values()))
 
 
+def test_few_distinct_words_fail_at_every_length(spark):
+    rng = random.Random(9)
+    sizes = [1999, 2000, 2001, 3999, 4000, 9000]
+    poor = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=n)) for n in sizes]
+    rich = [" ".join(rng.choices([f"w{i}" for i in range(600)], k=n)) for n in sizes]
+    docs = spark.createDataFrame(list(enumerate(poor + rich)), "doc_id long, text string")
+    bit = quality_rules.mask(["few_distinct_words"])
+    got = {r.doc_id: bool(r.failures & bit) for r in quality_rules.ledger(quality_rules.measure(docs)).collect()}
+    assert [got[i] for i in range(len(got))] == [True] * len(poor) + [False] * len(rich)
+
+
 def test_shards_are_even_whole_and_gapless(spark):
     rng = random.Random(10)
     texts = ["copied text"] * 700 + [None, ""] + ["é" * rng.randint(0, 300) + str(i) for i in range(1300)]
