@@ -128,7 +128,11 @@ def _unlike(chosen: list[int], texts: list[list[str]]) -> list[int]:
 
 
 def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int = 1) -> Machine:
-    """Fit on the distinct words of texts and their labels; a quarter of the texts only sets the score."""
+    """Fit on the distinct words of texts and their labels; a quarter of the texts only sets the score.
+
+    Of a long word each stretch is an example of its own, as in scoring, so an insult counts wherever it stands in one.
+    """
+    texts = [[p for w in words for p in _pieces(w)] for words in texts]
     rng = np.random.default_rng(seed)
     held = rng.random(len(texts)) < 0.25
     toxic = _unlike([i for i, y in enumerate(labels) if y and texts[i] and not held[i]], texts)
@@ -144,12 +148,12 @@ def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int
     chosen = [max(texts[i], key=odds.__getitem__) for i in toxic]
     marks = [w for w, _ in (Counter(chosen) + Counter(telling)).most_common(LANDMARKS // 2)]
     marks += [w for w in calm[::max(1, len(calm) // LANDMARKS)] if w not in set(marks)][:LANDMARKS - len(marks)]
-    basis = _kernel_map([m[:LONG] for m in marks])
+    basis = _kernel_map(marks)
     values, vectors = np.linalg.eigh(basis @ basis.T)
     good = values > 1e-4 * values[-1]
     whiten = vectors[:, good] / np.sqrt(values[good])
     project = (basis.T @ whiten).astype(np.float32)
-    features = lambda words: np.vstack([_kernel_map([w[:LONG] for w in words[i:i + 200]]) @ project for i in range(0, len(words), 200)])
+    features = lambda words: np.vstack([_kernel_map(words[i:i + 200]) @ project for i in range(0, len(words), 200)])
     hard = calm[:2000] + calm[2000::50]
     for _ in range(rounds):
         positive = list((Counter(chosen) | Counter(telling)).items())

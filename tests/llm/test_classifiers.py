@@ -35,6 +35,23 @@ def test_insults_with_gaps_and_inserted_characters_are_found():
     assert score(calm) < 0.3
 
 
+def test_insults_late_in_long_words_are_learned():
+    rng = random.Random(2)
+
+    def sample(n):
+        """Made-up posts with a long joined word; the insult stands after its first 24 letters."""
+        for text, _ in texts(rng, n):
+            toxic = int(rng.random() < 0.3)
+            calm = [w for w in text.split() if w not in ("idiot", "stupid", "stupidly", "pathetic")]
+            yield calm + ["welcometothecookingforum" + rng.choice(["my", "dear", "sweet", "good"]) + ("pathetic" if toxic else rng.choice(["friend", "reader"]))], toxic
+
+    learned = list(sample(900))
+    machine = toxicity.train([sorted(set(w)) for w, _ in learned], [y for _, y in learned])
+    score = lambda words: float(machine.score(machine.margins(words).max()))
+    assert sum((score(w) >= 0.3) == bool(y) for w, y in sample(300)) >= 295
+    assert score(["pathetic"]) >= 0.3 > score(["welcometothecookingforum"])
+
+
 @pytest.mark.parametrize("module, label, least", [(quality_model, "quality", 0.95), (toxicity, "toxic", 0.75)])
 def test_held_out_labels_are_ranked(spark, module, label, least):
     root = data_dir("sf0.01")
