@@ -26,8 +26,6 @@ REPORT_FILE_SCHEMA = T.StructType([T.StructField("participants", T.ArrayType(PAR
 EXPORT_COLUMNS = ["name", "email", "registration_time", "session_time", "join_time", "exit_time",
                   "attendance_minutes", "attendance_pct", "focus_pct"]
 
-MAX_CELLS = 64  # cells read of a CSV line
-
 CSV_OPTIONS = {"quote": "\"", "escape": "\"", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
@@ -42,9 +40,30 @@ def scan_keyed_reports(spark: SparkSession, path: str, schema: T.StructType = RE
     return spark.read.schema(schema).json(path)
 
 
+def _header_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Commas of each file's first record, plus one: no fewer than its cells. Quoted line breaks carry it on."""
+    path, going, quotes, cells = None, False, 0, 1
+    for batch in batches:
+        most = 1
+        for here, line in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist()):
+            if here != path:
+                path, going, quotes, cells = here, True, 0, 1
+            if going:
+                cells += line.count(",")
+                quotes += line.count('"')
+                going = quotes % 2 == 1
+                most = max(most, cells)
+        yield pa.RecordBatch.from_arrays([pa.array([most], pa.int32())], ["cells"])
+
+
+def _widest_header(spark: SparkSession, path: str, only: list[str] | None) -> int:
+    begins = spark.read.text(only or path).where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("path"), "value")
+    return begins.mapInArrow(_header_cells, "cells int").agg(F.max("cells")).first()[0] or 1
+
+
 def _export_cells(spark: SparkSession, path: str, file_column: str, only: list[str] | None) -> DataFrame:
     """Every line of the exports, header included, as cells by position, with the file's path and folder name."""
-    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(MAX_CELLS)]
+    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(_widest_header(spark, path, only))]
     raw = (spark.read.schema(T.StructType([*cells, T.StructField(file_column, T.StringType())]))
            .options(**CSV_OPTIONS).option("header", False).option("basePath", path).csv(only or path))
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col(file_column).alias("file"), *[c.name for c in cells])
@@ -65,7 +84,7 @@ def _by_header(columns: list[str], report: bool):
                 part = batch.slice(begin, end - begin)
                 if paths[begin] != path:
                     path = paths[begin]
-                    header = [(part.column(f"c{i}")[0].as_py() or "").strip() for i in range(MAX_CELLS)]
+                    header = [(part.column(f"c{i}")[0].as_py() or "").strip() for i in range(batch.num_columns - 2)]
                     places = {c: f"c{header.index(c)}" for c in columns if c in header}
                     if report and not places:
                         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([",".join(header).rstrip(",")])], ["path", "header"])
@@ -79,9 +98,9 @@ def _by_header(columns: list[str], report: bool):
 
 def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
                  file_column: str = "file_name", only: list[str] | None = None) -> DataFrame:
-    """CSV exports with ``columns`` in any order, more or fewer, each file read by its own header in one pass.
+    """CSV exports with ``columns`` in any order, more or fewer, each file read by its own header.
 
-    Columns a file lacks and blank cells read as null. ``file_column`` comes from the partition folder each
+    The widest header, looked up at once, says how many cells of a line are read. Columns a file lacks and blank cells read as null. ``file_column`` comes from the partition folder each
     file sits in. A file whose first line names none of the columns has no readable rows;
     :func:`unreadable_exports` lists such files.
     """

@@ -56,3 +56,12 @@ def test_exports_with_narrow_wide_and_reordered_files_lose_nothing(spark, tmp_pa
     assert got == {("a", "A", "a@example.org", None), ("b", "8", "7", "0"), ("c", "x", None, "i")}
     assert scan_exports(spark, str(tmp_path)).count() == 4
     assert [r.header for r in unreadable_exports(spark, str(tmp_path)).collect()] == ["what,ever"]
+
+
+def test_exports_of_any_width_keep_their_columns(spark, tmp_path):
+    for name, before in (("narrow", 0), ("wide", 100)):
+        (tmp_path / f"file_name={name}").mkdir()
+        header = [f'"extra\n{i}"' for i in range(before)] + ["email", "name"]
+        (tmp_path / f"file_name={name}" / "e.csv").write_text(",".join(header) + "\n" + ",".join(["x"] * before + ["a@example.org", name]) + "\n")
+    got = {(r.file_name, r["name"], r.email) for r in scan_exports(spark, str(tmp_path)).collect()}
+    assert got == {(n, n, "a@example.org") for n in ("narrow", "wide")}
