@@ -4,8 +4,8 @@ The kernel compares words by their common subsequences of three characters, gaps
 an insult still matches with characters put in, left out or a different ending. Characters other than
 letters are skipped, and letters spelled out with spaces between them are read as one word.
 
-Labels say that a text is toxic, not where. Each sentence of a clean text is a negative example, and of a
-toxic one at least one sentence is positive: training starts from words that only toxic texts share, picks
+Labels say that a text is toxic, not where. Each word of a clean text is a negative example, and of a
+toxic one at least one word is positive, so insults made only of words that clean texts use too are missed: training starts from words that only toxic texts share, picks
 the word that speaks most for each text, fits the machine, and picks again. Nyström landmarks give the kernel a few hundred dimensions to fit in. The fitted
 weights fold back into one weight for each subsequence, so scoring a word adds up a short list of numbers.
 """
