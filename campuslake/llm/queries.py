@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm import bpe, decontamination, pii, quality_model, quality_rules, sharding, simhash, token_counts, toxicity
+from campuslake.llm import bpe, decontamination, html_text, infilling, merkle, pii, quality_model, quality_rules, sharding, simhash, token_counts, toxicity
 
 WINDOW = 2048
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -97,3 +97,28 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("pii_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *(count(k) for k in BASE_KINDS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("pii_spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(table(spark, root, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document in the Merkle manifest, checked against texts of which half have lost their line feeds."""
+    docs = table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    now = merkle.leaf_digest(*(F.col(c) for c in fields[:-1]), changed)
+    proofs = merkle.prove(merkle.build(docs.withColumn("leaf_now", now), fields, carry=["leaf_now"]))
+    folded = proofs.withColumn("folded_root", merkle.fold(F.col("leaf_now"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle.digest(F.flatten("path.siblings")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-middle example of every document and the text restored from it, as checksums."""
+    made = infilling.fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    sha = lambda c: F.sha2(c.cast("binary"), 256)
+    return made.select("doc_id", F.col("n_units").alias("n"), F.col("fim_form").alias("form"), "prefix_chars", "middle_chars", sha(F.col("fim_text")).alias("output_sha256"),
+                       sha(infilling.restore(F.col("fim_text"), F.col("fim_form"))).alias("restored_sha256"))
