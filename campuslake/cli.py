@@ -1,26 +1,24 @@
-"""Run one job over a folder of tables and write its result as Parquet.
+"""Run one job over a folder of tables and write its result.
 
-    python -m campuslake <job> <tables folder> <output folder> [--master local[8]]
+    python -m campuslake <job> <tables folder> <output folder> [--master local[8]] [--now 1672531200]
 
-Jobs are the runners of ``campuslake.plans`` that read ``<table>.parquet`` files under the folder.
+Jobs are the runners of ``campuslake.plans`` that read ``<table>.parquet`` files under the folder. Loads change their slice of
+the target in the output folder (see ``campuslake.sources.sinks``); reports overwrite it with Parquet files.
 """
 
 from __future__ import annotations
 
 import argparse
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake.plans import (ads, crm, customers, flow, forms, funnel, history, identity, learning, leads, mailing, monitor, notes,
-                              propensity, reports, service, webinars)
+                              propensity, refresh, reports, service, webinars)
 from campuslake.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "contacts_load": crm.contacts_load_job,
-    "leads_load": crm.leads_load_job,
-    "tasks_load": crm.tasks_load_job,
-    "crm_stages_load": crm.crm_stages_load_job,
     "deal_stage_labels": crm.deal_stage_labels_job,
     "monthly_deal_metrics": crm.monthly_deal_metrics_job,
     "deal_close_time_quantiles": crm.deal_close_time_quantiles_job,
@@ -35,12 +33,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "crm_leads_report": leads.crm_leads_report_job,
     "email_lead_detail": leads.email_lead_detail_job,
     "intro_course_daily_leads": leads.intro_course_daily_leads_job,
-    "notes_latest_versions": notes.notes_latest_versions_job,
     "lead_note_activity_monthly": notes.lead_note_activity_monthly_job,
     "note_params_fields": notes.note_params_fields_job,
     "approx_monthly_note_entities": notes.approx_monthly_note_entities_job,
     "form_sheet_check": forms.form_sheet_check_job,
-    "form_leads_load": forms.form_leads_load_job,
     "form_signups_by_ad": forms.form_signups_by_ad_job,
     "duplicate_form_signups": forms.duplicate_form_signups_job,
     "approx_daily_form_emails": forms.approx_daily_form_emails_job,
@@ -81,12 +77,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="campuslake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *refresh.LOADS]))
     parser.add_argument("tables")
     parser.add_argument("output")
     parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
+    parser.add_argument("--now", type=int, default=None, help="time of a load in epoch seconds; a load repeated with the same time appends nothing twice")
     args = parser.parse_args(argv)
     spark = build_session(args.master) if args.master else build_session_from_submit()
+    if args.job in refresh.LOADS:
+        refresh.LOADS[args.job](spark, args.tables, args.output, int(time.time()) if args.now is None else args.now)
+        return
     JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
 
 

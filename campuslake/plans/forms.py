@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.times import parse_any
 from campuslake.operators.incremental import high_water_mark, newer_than
+from campuslake.sources.files import scan_exports
 from campuslake.sources.tables import scan_table
 
 REQUIRED_COLUMNS = ["webinar_email", "sent", "utm_source", "utm_medium", "utm_campaign", "utm_term"]
@@ -14,6 +15,18 @@ SENT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FORM_COLUMNS = ["email", "sent", "utm_source", "utm_medium", "utm_campaign", "utm_term"]
 
 
+SHEET_COLUMNS = ["row_no", "webinar-email", "sent", "utm_source", "utm_medium", "utm_campaign", "utm_term"]
+
+
+def scan_form_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of sheets landed as CSV files under ``sheet_no=<number>`` folders, read by column name.
+
+    Sheets order their columns as they like; one that lacks a column is skipped whole. Blank cells read as null.
+    """
+    rows = scan_exports(spark, path, SHEET_COLUMNS, "sheet_no", complete=True)
+    return rows.select(F.col("sheet_no").cast("int").alias("sheet_no"), F.col("row_no").cast("bigint").alias("row_no"), F.col("webinar-email").alias("email"), *SHEET_COLUMNS[2:])
+
+
 def form_sheet_check(rows: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Per sheet: row count, required columns null in every row, and whether the sheet is skipped."""
     counts = rows.groupBy("sheet_no").agg(F.count(F.lit(1)).alias("rows"),

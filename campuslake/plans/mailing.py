@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from campuslake.functions.text import digit_suffix, first_token
 from campuslake.functions.times import date_token_to_date, ntz, parse_any
 from campuslake.plans.leads import all_leads, keep_newest_or_unqualified, not_test, outcome_columns, rank_leads
+from campuslake.sources.files import scan_xml_records
 from campuslake.sources.tables import scan_table
 
 WEBINAR_LISTS_SINCE = _dt.date(2021, 10, 1)
@@ -74,6 +75,18 @@ def email_performance_report(stats: DataFrame, leads: DataFrame) -> DataFrame:
             .orderBy(F.col("dt").desc_nulls_last()))
 
 
+RECORD_NUMBERS = ["record_no", "listid", "listsize", *STAT_COUNTERS]
+RECORD_COLUMNS = ["record_no", "listid", "listname", "listsize", "date", *STAT_COUNTERS]
+
+
+def scan_mailing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lists and daily statistics of landed XML files in one typed table; elements that are missing or empty read as null."""
+    text = ", ".join(f"{c} string" for c in RECORD_COLUMNS)
+    rows = scan_xml_records(spark, path, "record", text)
+    kinds = {"listname": "string", "date": "date"} | dict.fromkeys(RECORD_NUMBERS, "bigint")
+    return rows.select(*(F.nullif(F.col(c), F.lit("")).try_cast(kinds[c]).alias(c) for c in RECORD_COLUMNS))
+
+
 LIST_FIELDS = "listid bigint, listname string, listsize bigint"
 
 

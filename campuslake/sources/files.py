@@ -69,9 +69,11 @@ def _export_cells(spark: SparkSession, path: str, file_column: str, only: list[s
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col(file_column).alias("file"), *[c.name for c in cells])
 
 
-def _by_header(columns: list[str], report: bool):
+def _by_header(columns: list[str], report: bool, complete: bool = False):
     """Map cells to ``columns`` by the first line of each file, or list files whose first line names none of them.
 
+    With ``complete`` only files whose first line names all of them are mapped.
+
     A file with quoted line breaks is never split, so its lines arrive in order, header first.
     """
 
@@ -86,6 +88,8 @@ def _by_header(columns: list[str], report: bool):
                     path = paths[begin]
                     header = [(part.column(f"c{i}")[0].as_py() or "").strip() for i in range(batch.num_columns - 2)]
                     places = {c: f"c{header.index(c)}" for c in columns if c in header}
+                    if complete and len(places) < len(columns):
+                        places = {}
                     if report and not places:
                         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([",".join(header).rstrip(",")])], ["path", "header"])
                     part = part.slice(1)
@@ -97,15 +101,16 @@ def _by_header(columns: list[str], report: bool):
 
 
 def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
-                 file_column: str = "file_name", only: list[str] | None = None) -> DataFrame:
+                 file_column: str = "file_name", only: list[str] | None = None, complete: bool = False) -> DataFrame:
     """CSV exports with ``columns`` in any order, more or fewer, each file read by its own header.
 
-    The widest header, looked up at once, says how many cells of a line are read. Columns a file lacks and blank cells read as null. ``file_column`` comes from the partition folder each
+    The widest header, looked up at once, says how many cells of a line are read. Columns a file lacks and blank cells read as
+    null; with ``complete``, files that lack a column are skipped whole. ``file_column`` comes from the partition folder each
     file sits in. A file whose first line names none of the columns has no readable rows;
     :func:`unreadable_exports` lists such files.
     """
     text = ", ".join(f"`{c}` string" for c in columns)
-    rows = _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, False), f"file string, {text}")
+    rows = _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, False, complete), f"file string, {text}")
     return rows.select(F.col("file").alias(file_column), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
@@ -115,9 +120,9 @@ def unreadable_exports(spark: SparkSession, path: str, columns: list[str] = EXPO
     return _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, True), "path string, header string")
 
 
-def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | None = None) -> DataFrame:
-    """One row per ``row_tag`` element, parsed record by record (a missing tag only nulls that field)."""
-    reader = spark.read.format("xml").option("rowTag", row_tag)
+def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """One row per ``row_tag`` element, parsed record by record (a missing tag only nulls that field); blanks around texts stay."""
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -1,85 +1,150 @@
-"""Sinks for the load jobs: overwrite, append, replace a slice, and upsert the newest row per key.
+"""Targets of the load jobs: tables whose every change is published in one step.
 
-Targets are Parquet folders. Where a target is partitioned by its slice (the CRM tag, the load
-period), ``replace_partition`` rewrites only that partition. Rewrites that read the target they
-replace first materialise the merged result with ``checkpoint()`` (under the shared
-``spark.checkpoint.dir``), which cuts the lineage back to the target files before they are overwritten.
+A target is a folder of parts, each the finished output of one write, and of numbered versions, each a small file that lists
+the parts it is made of. A load writes its new part first and then renames one finished version file into place. Stopped at any point
+before that, it leaves the old table, and parts that no version lists are never read. Parts are shared between versions, so
+replacing a slice costs the slice and not the table, and a job may read the target it replaces.
+
+Versions also keep the names of the loads that were appended, so a load that is repeated adds nothing. One job at a time
+may write to a target. Earlier versions stay readable until someone removes their files.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campuslake.operators.ranking import latest_per_key
-from campuslake.sources.tables import path_exists
-
-
-def read_target(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The target table, or an empty frame with the columns of ``like`` when it does not exist yet."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], like.schema)
-
-
-def overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
-
-
-def replace_where(df: DataFrame, path: str, slice_predicate: Column) -> None:
-    """Replace the target rows matching ``slice_predicate`` by ``df`` and keep every other row.
-
-    ``df`` must lie inside the slice; a row outside it raises before anything is written. Re-running
-    with the same ``df`` leaves the same target. An empty ``df`` clears the slice.
-    """
-    spark = df.sparkSession
-    outside = df.where(~F.coalesce(slice_predicate, F.lit(False))).limit(1).count()
-    if outside:
-        raise ValueError("rows outside the slice being replaced")
-    target = read_target(spark, path, df)
-    kept = target.where(~F.coalesce(slice_predicate, F.lit(False))).select(*df.columns)
-    merged = _materialise(kept.unionByName(df))
-    merged.write.mode("overwrite").parquet(path)
-
-
-def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
-    """Replace partition ``column=value`` of a table partitioned by ``column``; other partitions stay.
-
-    Costs the size of the slice, not of the table. Every row of ``df`` must carry ``value``; an
-    empty ``df`` leaves the partition empty. Re-running with the same ``df`` leaves the same table.
-    """
-    outside = df.where(~F.coalesce(F.col(column) == F.lit(value), F.lit(False))).limit(1).count()
-    if outside:
-        raise ValueError(f"rows outside the partition {column}={value!r}")
-    if df.limit(1).count() == 0:
-        df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
-        return
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-
-
-def upsert_latest(df: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
-    """Merge ``df`` into the target keeping, per key, the row with the greatest ``order`` values."""
-    spark = df.sparkSession
-    target = read_target(spark, path, df).select(*df.columns)
-    merged = _materialise(latest_per_key(target.unionByName(df), keys, order))
-    merged.write.mode("overwrite").parquet(path)
 
 
-def append_new(df: DataFrame, path: str) -> None:
-    """Append only rows not already in the target (whole-row comparison), so a re-run adds nothing."""
-    spark = df.sparkSession
-    target = read_target(spark, path, df).select(*df.columns)
-    fresh = _materialise(df.distinct().join(target, on=[df[c].eqNullSafe(target[c]) for c in df.columns], how="left_anti"))
-    fresh.write.mode("append").parquet(path)
+@dataclass(frozen=True)
+class Version:
+    """Number, parts, schema (as JSON text) and names of appended loads; number 0 is a target that was never written."""
+
+    number: int = 0
+    parts: list[str] = field(default_factory=list)
+    schema: str | None = None
+    loads: list[str] = field(default_factory=list)
+
+
+class Target:
+    """The table in folder ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def version(self) -> Version:
+        """The newest published version."""
+        folder = self._path(f"{self.path}/versions")
+        names = [f.getPath().getName() for f in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        numbers = [int(n[:-5]) for n in names if n.endswith(".json")]
+        if not numbers:
+            return Version()
+        stream = self._fs.open(self._path(f"{self.path}/versions/{max(numbers):09d}.json"))
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return Version(max(numbers), **json.loads(text))
+
+    def rows(self, version: Version | None = None, parts: list[str] | None = None) -> DataFrame | None:
+        """Rows of the newest or the given version, or of some of its parts; None for a target that was never written."""
+        version = version or self.version()
+        if version.schema is None:
+            return None
+        schema = StructType.fromJson(json.loads(version.schema))
+        parts = version.parts if parts is None else parts
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/parts/{p}" for p in parts))
+
+    def _write(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/parts/{part}")
+        return part
+
+    def _publish(self, old: Version, parts: list[str], schema: StructType, loads: list[str]) -> Version:
+        new = Version(old.number + 1, parts, schema.json(), loads)
+        text = json.dumps({"parts": new.parts, "schema": new.schema, "loads": new.loads})
+        draft, final = self._path(f"{self.path}/versions/{uuid.uuid4().hex}.draft"), self._path(f"{self.path}/versions/{new.number:09d}.json")
+        stream = self._fs.create(draft)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise RuntimeError(f"{self.path} was changed by another job; nothing was published")
+        return new
+
+    def overwrite(self, rows: DataFrame) -> Version:
+        """Make ``rows`` the whole table."""
+        old = self.version()
+        return self._publish(old, [self._write(rows)], rows.schema, old.loads)
+
+    def append(self, rows: DataFrame, load: str) -> Version:
+        """Add ``rows`` under the name ``load``. When a load of this name is already in, nothing is computed or changed."""
+        old = self.version()
+        if load in old.loads:
+            return old
+        return self._publish(old, [*old.parts, self._write(self._like(old, rows))], self._schema(old, rows), [*old.loads, load])
+
+    def replace(self, rows: DataFrame, where: Column) -> Version:
+        """Replace the rows for which ``where`` holds by ``rows``, all others stay. Repeating it leaves the same table.
+
+        A row of ``rows`` outside the slice raises and nothing is published. Parts wholly in or outside the slice aren't
+        read beyond the columns of ``where``; only parts with both are written again, without the slice.
+        """
+        old = self.version()
+        inside = F.coalesce(where, F.lit(False))
+        new = self._write(self._like(old, rows))
+        schema = self._schema(old, rows)
+        if not self.rows(Version(schema=schema.json()), [new]).where(~inside).isEmpty():
+            raise ValueError("rows outside the slice that they replace")
+        parts = [new]
+        if old.parts:
+            name = F.regexp_extract("_metadata.file_path", r"/parts/([0-9a-f]{32})/", 1)
+            found = (self.rows(old).select(name.alias("part"), inside.alias("inside"))
+                     .groupBy("part").agg(F.bool_or("inside").alias("some"), F.bool_and("inside").alias("all")).collect())
+            mixed = [r.part for r in found if r.some and not r.all]
+            parts = [r.part for r in found if not r.some] + parts
+            if mixed:
+                parts.append(self._write(self.rows(old, mixed).where(~inside)))
+        return self._publish(old, parts, schema, old.loads)
+
+    def upsert(self, rows: DataFrame, keys: list[str], order: list[str]) -> Version:
+        """Keep, of the table and ``rows``, the row with the greatest ``order`` for each key."""
+        old = self.version()
+        before = self.rows(old)
+        merged = rows if before is None else before.unionByName(rows)
+        return self._publish(old, [self._write(latest_per_key(merged, keys, order))], self._schema(old, rows), old.loads)
+
+    def changes(self, before: Version, after: Version) -> DataFrame:
+        """One row: ``rows_before``, ``removed``, ``added`` and ``rows_after``; rows equal in all columns cancel out, nulls are equal.
+
+        Parts that both versions have are only counted.
+        """
+        schema = StructType.fromJson(json.loads(after.schema))
+        left, right = [p for p in before.parts if p not in after.parts], [p for p in after.parts if p not in before.parts]
+        readable = Version(schema=after.schema)
+        signed = self.rows(readable, left).withColumn("__n", F.lit(-1)).unionByName(self.rows(readable, right).withColumn("__n", F.lit(1)))
+        net = signed.groupBy(*(f"`{c}`" for c in schema.names)).agg(F.sum("__n").alias("__n"))
+        moved = net.select(F.greatest(-F.col("__n"), F.lit(0)).alias("removed"), F.greatest("__n", F.lit(0)).alias("added"))
+        counts = [self.rows(readable, v.parts).agg(F.count(F.lit(1)).alias(name)) for v, name in ((before, "rows_before"), (after, "rows_after"))]
+        every = moved.unionByName(counts[0], allowMissingColumns=True).unionByName(counts[1], allowMissingColumns=True)
+        return every.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows_before", "removed", "added", "rows_after")))
+
+    @staticmethod
+    def _schema(old: Version, rows: DataFrame) -> StructType:
+        return rows.schema if old.schema is None else StructType.fromJson(json.loads(old.schema))
+
+    def _like(self, old: Version, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns in the target's order; other columns than the target's raise."""
+        names = self._schema(old, rows).names
+        if sorted(names) != sorted(rows.columns):
+            raise ValueError(f"columns {sorted(rows.columns)} where the target has {sorted(names)}")
+        return rows.select(*(f"`{n}`" for n in names))

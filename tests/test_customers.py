@@ -63,7 +63,7 @@ def test_reports_over_landed_records(spark, root, duck):
     assert months and all(m.all_students_total == calls.get(m.dt, 0) for m in months)
     days = reports.intro_course_daily_report_job(spark, root).collect()
     logins = duck.execute("""SELECT sum(students) FROM activity_records WHERE kind = 'login' AND course_name = 'Sales Training Introduction Course'
-                             AND CAST(created_at AS DATE) BETWEEN ? AND '2022-12-31'""", [INTRO_START]).fetchone()[0]
+                             AND CAST(created_at AS DATE) BETWEEN ? AND '2022-12-31'""", [INTRO_START]).fetchall()[0][0]
     assert sum(d.loggedIn for d in days) == logins
     lessons = reports.first_lesson_sales_report_job(spark, root).collect()
     assert {"before", "after"} & {r.stage for r in lessons}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campuslake.functions.times import age_days, before_after, date_token_to_date, parse_any, shift_hms
 from campuslake.operators.reshape import conform, date_spine, split_identities
 from campuslake.sources.files import scan_sheets, scan_xml_records
+from campuslake.sources.sinks import Target
 
 
 def test_xml_records_parse_one_by_one(spark):
@@ -68,9 +69,16 @@ def test_spine_and_identities(spark):
 def test_cli_runs_a_job(spark, root):
     from campuslake import cli
 
-    out = os.path.join(tempfile.mkdtemp(prefix="campuslake-cli-"), "stages")
-    cli.main(["crm_stages_load", root, out, "--master", "local[2]"])
-    assert spark.read.parquet(out).count() == spark.read.parquet(f"{root}/crm_stages.parquet").count()
+    out = tempfile.mkdtemp(prefix="campuslake-cli-")
+    cli.main(["monthly_deal_metrics", root, f"{out}/metrics", "--master", "local[2]"])
+    assert spark.read.parquet(f"{out}/metrics").count() == 24
+    stages = spark.read.parquet(f"{root}/crm_stages.parquet").count()
+    for job, expected in (("crm_stages_load", stages), ("notes_incremental_load", None), ("form_leads_load", None)):
+        counts = []
+        for _ in range(2):  # a load that is repeated leaves the same target
+            cli.main([job, root, f"{out}/{job}", "--master", "local[2]", "--now", "1672531200"])
+            counts.append(Target(spark, f"{out}/{job}").rows().count())
+        assert counts[0] == counts[1] == (expected or counts[0]) > 0
 
 
 def test_numbers_in_note_parameters_stay_as_written(spark):
