@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.plans import (ads, crm, customers, flow, forms, funnel, history, identity, learning, leads, mailing, monitor, notes,
-                              propensity, refresh, reports, service, webinars)
+from campuslake.plans import (ads, audience, crm, customers, flow, forms, funnel, history, identity, learning, leads, mailing, monitor, notes,
+                              placement, propensity, refresh, reports, service, webinars)
 from campuslake.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -72,6 +72,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "customer_overview": customers.customer_overview_job,
     "stage_flow_report": flow.stage_flow_report_job,
     "lead_response_times": flow.lead_response_times_job,
+    "customer_timeline": customers.customer_timeline_job,
+    "unique_leads_by_period": audience.unique_leads_by_period_job,
+    "campaign_return": audience.campaign_return_job,
+    "placement_report": placement.placement_report_job,
 }
 
 

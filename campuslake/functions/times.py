@@ -85,5 +85,5 @@ def age_days(c: Column | str, as_of: _dt.date | str) -> Column:
 
 def before_after(c: Column | str, pivot: Column | str) -> Column:
     """'after' when ``c`` falls in a later minute than ``pivot``, else 'before' (nulls included)."""
-    later = F.date_trunc("minute", _c(c)) > F.date_trunc("minute", _c(pivot))
+    later = minute_of_time(c) > minute_of_time(pivot)
     return F.when(later, F.lit("after")).otherwise(F.lit("before"))

@@ -38,7 +38,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
 
     Keys are made null-safe once (value with a default plus a null flag), and the rows are
     repartitioned once on (keys, bucket); the position window, the bucket counts and the join with
-    the offsets all reuse that partitioning, so the input is computed and shuffled a single time.
+    the offsets all reuse that partitioning. The counts also look at a hash of every column: without it Spark
+    would leave columns out for them and so compute and shuffle the input a second time.
     """
     b = "__rank_bucket"
     staged = df.withColumn(b, bucket)
@@ -62,7 +63,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
         part = safe + [nb, b]
         border = [F.col(nb).asc()] + border
     staged = staged.repartition(*part)
-    counts = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("__rank_n"))
+    counts = (staged.groupBy(*part).agg(F.count(F.lit(1)).alias("__rank_n"), F.max(F.xxhash64(*staged.columns)).alias("__rank_all"))
+              .where(F.col("__rank_all").isNotNull()))
     before = Window.partitionBy(*safe).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_off"))
     local = staged.withColumn("__rank_pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))

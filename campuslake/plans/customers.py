@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslake.functions.times import from_epoch_ntz, minute_of_time
+from campuslake.operators.ranking import rank_within
 from campuslake.plans.crm import WON_STAGE
-from campuslake.plans.identity import contact_identity_clusters
+from campuslake.plans.identity import CONTACT_IDENTITY_CLUSTERS_SQL, contact_identity_clusters
 from campuslake.sources.tables import scan_table
 
 MONEY = "decimal(22,2)"
@@ -66,6 +68,33 @@ def customer_overview(contacts: DataFrame, clusters: DataFrame, deals: DataFrame
     return out.select("customer_id", "contacts", "first_seen", *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in sums.items()])
 
 
+def customer_timeline(contacts: DataFrame, clusters: DataFrame, deals: DataFrame, tasks: DataFrame, notes: DataFrame, records: DataFrame) -> DataFrame:
+    """Every customer's contacts, deals, sales, engagements, invoices, old-CRM leads and notes in order of time.
+
+    ``clusters`` as from ``identity.contact_identity_clusters``. An event counts once for a customer however many links lead to it.
+    Positions are found in hourly pieces, so a customer with very many events spreads over tasks.
+    """
+    people = contacts.join(clusters, "VId").select("VId", F.col("cluster_id").alias("customer_id"), "createdate", "amo_id", _email().alias("email"))
+    event = lambda rows, kind, at, ref: rows.select("customer_id", F.col(at).alias("at"), F.lit(kind).alias("kind"), F.col(ref).alias("ref_id"))
+    sold = (deals.select("DealId", "createdate", "closedate", "dealstage", F.explode("contact_ids").alias("VId"))
+            .join(people.select("VId", "customer_id"), "VId").drop("VId").distinct())
+    engaged = (tasks.select("EngagementId", "CreatedAt", F.explode("deal_ids").alias("DealId"))
+               .join(sold.select("DealId", "customer_id"), "DealId").drop("DealId").distinct())
+    billed = records.where(F.col("kind") == "invoice").select("record_id", "created_at", _email().alias("email")).join(people.select("email", "customer_id").distinct(), "email")
+    led = (records.where(F.col("kind") == "lead").select("record_id", "created_at", "lead_id", F.col("main_contact_id").alias("amo_id"))
+           .join(people.select("amo_id", "customer_id").distinct(), "amo_id"))
+    written = notes.groupBy(F.col("entity_id").alias("lead_id"), "id").agg(from_epoch_ntz(F.min("created_at")).alias("written_at"))
+    noted = led.select("lead_id", "customer_id").distinct().join(written, "lead_id")
+    events = event(people, "contact", "createdate", "VId")
+    for part in (event(sold, "deal", "createdate", "DealId"), event(sold.where((F.col("dealstage") == WON_STAGE) & F.col("closedate").isNotNull()), "won", "closedate", "DealId"),
+                 event(engaged, "engagement", "CreatedAt", "EngagementId"), event(billed, "invoice", "created_at", "record_id"),
+                 event(led, "old_lead", "created_at", "record_id"), event(noted, "note", "written_at", "id")):
+        events = events.unionByName(part)
+    order = [F.col("at").asc_nulls_last(), F.col("kind"), F.col("ref_id")]
+    placed = rank_within(events, ["customer_id"], order, F.floor(minute_of_time("at") / 60), bucket_desc=False, name="position")
+    return placed.select("customer_id", F.col("position").cast("bigint").alias("position"), "at", "kind", "ref_id")
+
+
 def revenue_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_reconciliation(*(scan_table(spark, root, t) for t in ("crm_deals", "crm_contacts", "backoffice_records")))
 
@@ -76,6 +105,29 @@ def customer_overview_job(spark: SparkSession, root: str) -> DataFrame:
                              *(scan_table(spark, root, t) for t in ("crm_deals", "backoffice_records", "crm_notes")))
 
 
+def customer_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    contacts = scan_table(spark, root, "crm_contacts")
+    return customer_timeline(contacts, contact_identity_clusters(contacts),
+                             *(scan_table(spark, root, t) for t in ("crm_deals", "crm_tasks", "crm_notes", "backoffice_records")))
+
+
+CUSTOMER_TIMELINE_SQL = f"""
+WITH k AS ({CONTACT_IDENTITY_CLUSTERS_SQL}),
+p AS (SELECT c.VId, k.cluster_id AS customer_id, c.createdate, c.amo_id, nullif(lower(trim(c.email)), '') AS email FROM crm_contacts c JOIN k USING (VId)),
+d AS (SELECT DISTINCT p.customer_id, x.DealId, x.createdate, x.closedate, x.dealstage FROM (SELECT *, unnest(contact_ids) AS VId FROM crm_deals) x JOIN p USING (VId)),
+l AS (SELECT DISTINCT p.customer_id, r.record_id, r.created_at, r.lead_id FROM backoffice_records r JOIN p ON r.main_contact_id = p.amo_id WHERE r.kind = 'lead'),
+e AS (
+  SELECT customer_id, createdate AS "at", 'contact' AS kind, VId AS ref_id FROM p
+  UNION SELECT customer_id, createdate, 'deal', DealId FROM d
+  UNION SELECT customer_id, closedate, 'won', DealId FROM d WHERE dealstage = 142 AND closedate IS NOT NULL
+  UNION SELECT d.customer_id, t.CreatedAt, 'engagement', t.EngagementId FROM (SELECT *, unnest(deal_ids) AS DealId FROM crm_tasks) t JOIN d USING (DealId)
+  UNION SELECT p.customer_id, r.created_at, 'invoice', r.record_id FROM backoffice_records r JOIN p ON nullif(lower(trim(r.email)), '') = p.email WHERE r.kind = 'invoice'
+  UNION SELECT customer_id, created_at, 'old_lead', record_id FROM l
+  UNION SELECT l.customer_id, make_timestamp(min(n.created_at) * 1000000), 'note', n.id FROM crm_notes n JOIN l ON n.entity_id = l.lead_id GROUP BY l.customer_id, n.id
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY "at", kind, ref_id) AS position, "at", kind, ref_id FROM e
+"""
+
 REVENUE_RECONCILIATION_SQL = """
 WITH crm AS (
   SELECT nullif(lower(trim(c.email)), '') AS email, CAST(round(d.amount, 2) AS DECIMAL(22,2)) AS won, NULL AS billed, NULL AS is_paid

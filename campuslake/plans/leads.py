@@ -41,7 +41,8 @@ def rank_leads(leads: DataFrame, keys: list[str], name: str = "rn") -> DataFrame
     """Position of each lead among leads with equal ``keys``, newest first, ties by greater id.
 
     Groups are split by creation minute: a hot key is spread over its minutes, and its offset table
-    has at most one row per minute of the data's time span, however many leads it holds.
+    has at most one row per minute of the data's time span, however many leads it holds. ``leads`` should have no columns that
+    the caller leaves unused: then the leads are computed and shuffled once for both.
     """
     return rank_within(leads, keys, _newest_first(), minute_of_time("date_created"), True, name)
 
@@ -57,8 +58,8 @@ def not_test(c: str = "name") -> Column:
 
 def lead_dedup(leads: DataFrame) -> DataFrame:
     """Newest lead per contact and course plus older leads outside the qualification pipeline."""
-    kept = keep_newest_or_unqualified(rank_leads(leads, ["contact_id", "course"]))
-    return kept.select("element_id", "contact_id", "course", "pipeline", "date_created", "status_id", "sale", "rn")
+    columns = ["element_id", "contact_id", "course", "pipeline", "date_created", "status_id", "sale"]
+    return keep_newest_or_unqualified(rank_leads(leads.select(columns), ["contact_id", "course"])).select(*columns, "rn")
 
 
 def lead_dedup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -126,11 +127,12 @@ def paid_lead_totals(leads: DataFrame, contact_rows: DataFrame, source: str,
     for w in EXCLUDED_NAME_WORDS:
         cond = ~F.lower("name").contains(w)
         name_ok = cond if name_ok is None else name_ok & cond
-    lf = leads.where((F.col("date_created") >= ntz(since))
+    # leads without a contact can't be attributed; left in, they would meet the join as one hot key
+    lf = leads.where((F.col("date_created") >= ntz(since)) & (F.col("contact_id") != -1)
                      & F.col("course").isin(*PAID_COURSES) & F.coalesce(name_ok, F.lit(False))
                      & F.coalesce(F.col("pipeline") != REACTIVATION, F.lit(False)))
     cf = contact_rows.where(F.col("contact_source") == source).select(F.col("contact_id").alias("__cid"))
-    attributed = lf.join(cf, lf["contact_id"] == cf["__cid"], "inner").drop("__cid")
+    attributed = lf.join(cf, lf["contact_id"] == cf["__cid"], "inner").select("element_id", "contact_id", "course", "pipeline", "date_created", "status_id", "sale")
     kept = keep_newest_or_unqualified(rank_leads(attributed, ["contact_id", "course"]))
     sale = F.col("sale")
     return (kept.groupBy(F.to_date("date_created").alias("dt"), F.col("course").alias("label"))
@@ -200,7 +202,9 @@ def search_ads_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def crm_leads_report(leads: DataFrame) -> DataFrame:
     """Email and webinar leads after de-duplication (ranked before the source filter)."""
-    ranked = rank_leads(rank_leads(leads, ["contact_id", "pipeline"], "rn_p"), ["contact_id", "course"], "rn")
+    used = leads.select("element_id", "date_created", "date_closed", "name", "contact_id", "course", "pipeline", "lead_source", "lead_medium", "lead_content",
+                        "lead_campaign", "lead_term", "status_id", "sale")
+    ranked = rank_leads(rank_leads(used, ["contact_id", "pipeline"], "rn_p"), ["contact_id", "course"], "rn")
     kept = keep_newest_or_unqualified(ranked).where(F.lower("lead_source").isin("email", "webinar") & not_test())
     content_ = content_label()
     return kept.select(
@@ -218,7 +222,8 @@ def crm_leads_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def email_lead_detail(leads: DataFrame) -> DataFrame:
     """Email-sourced leads, filtered first and then de-duplicated."""
-    pre = leads.where(not_test() & (F.col("lead_source") == "email"))
+    pre = leads.where(not_test() & (F.col("lead_source") == "email")).select(
+        "element_id", "date_created", "date_closed", "name", "contact_id", "course", "pipeline", "lead_source", "status_id", "sale")
     kept = keep_newest_or_unqualified(rank_leads(pre, ["contact_id", "course"]))
     return kept.select(F.to_date("date_created").alias("dt"), F.to_date("date_closed").alias("dt_closed"),
                        F.col("element_id").alias("id"), "name", *outcome_columns("nonzero"),
@@ -235,7 +240,7 @@ def intro_course_daily_leads(leads: DataFrame, as_of: _dt.date, start: _dt.date
     spine = date_spine(spark, start, as_of - _dt.timedelta(days=1))
     rows = leads.where((F.col("source_key") == INTRO_SOURCE_KEY) & not_test()) \
         .withColumn("__day", F.to_date("date_created"))
-    kept = keep_newest_or_unqualified(rank_leads(rows, ["contact_id", "course"]))
+    kept = keep_newest_or_unqualified(rank_leads(rows.select("contact_id", "course", "pipeline", "element_id", "date_created", "__day"), ["contact_id", "course"]))
     dedup = kept.groupBy(F.col("__day").alias("dt")).agg(F.count(F.lit(1)).alias("leads"))
     won = rows.where(_won() & F.col("pipeline").isin(QUALIFICATION, TECH_SALES_PIPELINE))
     won_counts = (won.groupBy(F.col("__day").alias("dt"))
@@ -252,7 +257,7 @@ INTRO_AS_OF = _dt.date(2023, 1, 1)
 
 
 def intro_course_daily_leads_job(spark: SparkSession, root: str, as_of: _dt.date = INTRO_AS_OF) -> DataFrame:
-    return intro_course_daily_leads(all_leads(spark, root), as_of)
+    return intro_course_daily_leads(all_leads(spark, root, INTRO_START), as_of)
 
 
 def all_leads(spark: SparkSession, root: str, since: _dt.date | None = None) -> DataFrame:

@@ -64,7 +64,8 @@ def email_performance_report(stats: DataFrame, leads: DataFrame) -> DataFrame:
     Leads are ranked before the source filter. A day without leads still counts one row, as the
     dashboard's ``count(*)`` after a left join does; revenue and sales are then null.
     """
-    kept = keep_newest_or_unqualified(rank_leads(leads, ["contact_id", "course"]))
+    used = leads.select("element_id", "date_created", "name", "contact_id", "course", "pipeline", "lead_source", "status_id", "sale")
+    kept = keep_newest_or_unqualified(rank_leads(used, ["contact_id", "course"]))
     email = kept.where(not_test() & (F.col("lead_source") == "email")).select(
         F.to_date("date_created").alias("__day"), *outcome_columns("nonzero"))
     days = stats.select(F.to_date("date").alias("dt"), *[F.col(c).try_cast("bigint").alias(c) for c in STAT_COUNTERS])

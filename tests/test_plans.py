@@ -2,7 +2,7 @@
 
 import pytest
 
-from campuslake.plans import crm, identity, notes, webinars
+from campuslake.plans import crm, identity, leads, mailing, notes, webinars
 from tests.test_crm import CASES as CRM_CASES
 from tests.test_reference_sql import CASES as OTHER_CASES
 
@@ -44,3 +44,22 @@ def test_note_columns_pruned(spark, root):
 def test_identity_memberships_avoid_pairs(spark, root):
     plan = plan_text(identity.contact_identity_clusters_job(spark, root))
     assert not [f for f in FORBIDDEN if f in plan]
+
+
+@pytest.mark.parametrize("job", [leads.lead_dedup_job, leads.paid_lead_totals_job, leads.crm_leads_report_job, leads.email_lead_detail_job, mailing.email_performance_report_job],
+                         ids=lambda j: j.__name__)
+def test_leads_are_computed_once_for_a_ranking(spark, root, job):
+    report = job(spark, root)
+    report.collect()
+    final = plan_text(report).split("== Initial Plan ==")[0]
+    assert final.count("crm_deals.parquet") == 1 and "ReusedExchange" in final
+
+
+def test_leads_without_contact_stay_out_of_the_contact_join(spark, root):
+    plan = plan_text(leads.paid_lead_totals_job(spark, root))
+    assert "NOT (coalesce(contact_id" in plan and "= -1)" in plan
+
+
+def test_intro_course_cutoff_reaches_the_scan(spark, root):
+    plan = plan_text(leads.intro_course_daily_leads_job(spark, root))
+    assert plan.count("GreaterThanOrEqual(createdate,2022-06-01") == plan.count("crm_deals.parquet")
