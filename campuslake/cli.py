@@ -23,7 +23,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_deal_metrics": crm.monthly_deal_metrics_job,
     "deal_close_time_quantiles": crm.deal_close_time_quantiles_job,
     "contact_identity_clusters": identity.contact_identity_clusters_job,
-    "lead_win_propensity": propensity.lead_win_propensity_job,
     "lead_dedup": leads.lead_dedup_job,
     "lead_content_labels": leads.lead_content_labels_job,
     "lead_outcomes": leads.lead_outcomes_job,

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,20 +60,17 @@ def deal_features(deals: DataFrame) -> DataFrame:
         name.contains("test").cast("double").alias("name_test"),
         name.contains("reactivation").cast("double").alias("name_reactivation"),
         name.contains("автосделка").cast("double").alias("name_auto"),
-        F.least(F.length(name), F.lit(200)).cast("double").alias("name_len"),
+        F.log1p(F.length(name).cast("double")).alias("name_len"),
         F.col("course_month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])-01$").cast("double").alias("course_month_ok"),
     ).fillna(0.0, subset=["course_month_ok"])
 
 
-def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES], outputCols=[f"{c}_v" for c in CATEGORIES],
-                        handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + NUMBERS, outputCol="features",
-                          handleInvalid="keep")
+def _pipeline(features: int = 1 << 12) -> Pipeline:
+    """Categories are hashed to places in the vector, so no list of their values is built, and new ones need no rule."""
+    hashed = FeatureHasher(inputCols=CATEGORIES + NUMBERS, outputCol="features", numFeatures=features)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                             maxIter=100, standardization=True)
-    return Pipeline(stages=idx + [enc, asm, lr])
+    return Pipeline(stages=[hashed, lr])
 
 
 def lead_win_propensity(deals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.times import ntz
-from campuslake.plans import crm, forms, notes
+from campuslake.plans import crm, forms, notes, propensity
 from campuslake.sources.sinks import Target, Version
 from campuslake.sources.tables import scan_tables
 
@@ -59,6 +59,13 @@ def append_form_leads(rows: DataFrame, target: Target, quarantine: Target, load:
     return target.append(loaded, load)
 
 
+def score_deals(deals: DataFrame, target: Target, quality: Target) -> Version:
+    """Write every deal's chance of being won, and to ``quality`` how well the model did on the deals held out."""
+    version = target.overwrite(propensity.lead_win_propensity(deals))
+    quality.overwrite(propensity.propensity_quality(target.rows(version), deals))
+    return version
+
+
 def refresh_warehouse(tables: dict[str, DataFrame], folder: str, now: int) -> DataFrame:
     """Run the CRM loads over raw ``tables`` (crm_contacts, crm_deals, crm_stages, crm_tasks, crm_notes) and count what changed.
 
@@ -96,4 +103,6 @@ LOADS: dict[str, Callable[[SparkSession, str, str, int], Version]] = {
     "notes_incremental_load": lambda spark, root, path, now: append_notes(*scan_tables(spark, root, "crm_notes"), Target(spark, path), now),
     "form_leads_load": lambda spark, root, path, now: append_form_leads(
         *scan_tables(spark, root, "form_rows"), Target(spark, path), Target(spark, f"{path.rstrip('/')}-quarantine"), f"forms at {now}"),
+    "lead_win_propensity": lambda spark, root, path, now: score_deals(
+        *scan_tables(spark, root, "crm_deals"), Target(spark, path), Target(spark, f"{path.rstrip('/')}-quality")),
 }

@@ -20,7 +20,7 @@ JOB_BOARDS = {"glassdoor": "glassdoor", "indeed": "indeed", "monster": "monster"
 MISSED_STATUSES = ["busy", "no-answer", "failed"]
 PRICE_EASY, PRICE_COMPANY = 0.3, 0.47
 SERVICE_LABEL = "jas"
-TEST_OPERATORS = ("Igor", "test", "operator")  # accounts that staff use for trials
+TEST_OPERATORS = ("test", "operator")  # accounts for trials; name further ones in the call
 
 
 def _month(c: str) -> Column:
@@ -77,12 +77,13 @@ def service_kpis_monthly(jas_users: DataFrame, user_courses: DataFrame, courses:
                  .agg(*[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in flags.items()]))
     distinct_counts = per_apply.groupBy("dt").agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
 
-    incoming = F.col("type") == "INCOMING_CALL"
+    kind = F.upper("type")
+    incoming = kind == "INCOMING_CALL"
     completed = F.lower("status") == "completed"
     calls = (phone_events.groupBy(_month("createdAt").alias("dt"))
              .agg(F.count_if(incoming).alias("all_students_total"),
-                  F.count_if(F.col("type") == "INCOMING_SMS").alias("sms_incoming"),
-                  F.count_if(F.col("type") == "OUTGOING_SMS").alias("sms_outgoing"),
+                  F.count_if(kind == "INCOMING_SMS").alias("sms_incoming"),
+                  F.count_if(kind == "OUTGOING_SMS").alias("sms_outgoing"),
                   F.count_if(incoming & F.lower("status").isin(*MISSED_STATUSES)).alias("all_students_missed"),
                   F.count_if(incoming & (F.col("duration") > 80)).alias("all_st_duration_over_80"),
                   F.count_if(incoming & completed & (F.col("duration") < 80)).alias("all_st_duration_below_80"),

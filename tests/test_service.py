@@ -25,7 +25,7 @@ def test_service_kpis(spark):
     operators = spark.createDataFrame([(50, "Ann"), (51, "Test")], "id long, name string")
     phone = spark.createDataFrame([
         (t(1), "INCOMING_CALL", "completed", 90), (t(1), "INCOMING_CALL", "busy", 10),
-        (t(2), "INCOMING_SMS", None, 0), (t(2), "INCOMING_CALL", "completed", 80),
+        (t(2), "incoming_sms", None, 0), (t(2), "INCOMING_CALL", "completed", 80),
     ], "createdAt timestamp_ntz, type string, status string, duration long")
     offers = spark.createDataFrame([(dt.date(2022, 3, 5), 1), (dt.date(2022, 3, 6), None)], "DATE date, isByJas long")
     work = spark.createDataFrame([(t(1), 1)] * 30 + [(t(1), 0)] * 30, "createdAt timestamp_ntz, isActive long")
