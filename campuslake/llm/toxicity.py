@@ -4,10 +4,12 @@ The kernel compares words by their common subsequences of three characters, gaps
 an insult still matches with characters put in, left out or a different ending. Characters other than
 letters are skipped, and letters spelled out with spaces between them are read as one word.
 
-Labels say that a text is toxic, not where. Each word of a clean text is a negative example, and of a
-toxic one at least one word is positive, so insults made only of words that clean texts use too are missed: training starts from words that only toxic texts share, picks
-the word that speaks most for each text, fits the machine, and picks again. Nyström landmarks give the kernel a few hundred dimensions to fit in. The fitted
-weights fold back into one weight for each subsequence, so scoring a word adds up a short list of numbers.
+Labels say that a text is toxic, not where. Each word of a clean text is a negative example, and of a toxic one at least
+one word is positive, so insults made only of words that clean texts use too are missed. Training starts from words that only
+toxic texts share, and where a text has none, as in a language with few examples, from stems that they share. It picks the
+word that speaks most for each text, fits the machine, and picks again. Nyström landmarks give the kernel a few hundred
+dimensions to fit in. The fitted weights fold back into one weight for each subsequence, so scoring a word adds up a short
+list of numbers.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +30,7 @@ SPAN, DECAY, LANDMARKS = 6, 0.6, 300
 START = 31
 GAPS = [(j, k, DECAY ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
 LONG = 24
+STEM, BINS = 5, 1 << 22
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
 
@@ -51,14 +55,19 @@ def words_of(text: str | None) -> list[str]:
     return text.split() + [m.replace(" ", "") for m in _SPELLED.findall(text)]
 
 
-def _subsequences(words: list[str]):
-    """For each allowed gap: which words, codes of three symbols, and the weight over the word's norm."""
+def _symbols_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of all words, each after a ``START``, and the number of the word that each belongs to."""
     points = np.frombuffer("".join(f"\n{w}" for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
     s = np.where(points < len(SYMBOLS), SYMBOLS[np.minimum(points, len(SYMBOLS) - 1)], 27 + points % 4)
     s = s[s > 0]
     again = np.append([False, False], (s[2:] == s[1:-1]) & (s[2:] == s[:-2]) & (s[2:] != START))[:len(s)]
     s = s[~again]  # of a letter drawn out, two count
-    word = np.cumsum(s == START) - 1
+    return s, np.cumsum(s == START) - 1
+
+
+def _subsequences(words: list[str]):
+    """For each allowed gap: which words, codes of three symbols, and the weight over the word's norm."""
+    s, word = _symbols_of(words)
     norm = NORMS[np.minimum(np.bincount(word, minlength=len(words)), len(NORMS) - 1)]
     for j, k, weight in GAPS:
         n = max(0, len(s) - k)
@@ -127,6 +136,38 @@ def _unlike(chosen: list[int], texts: list[list[str]]) -> list[int]:
     return [i for i, _ in kept]
 
 
+def _stems(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``STEM`` neighbouring symbols, as bins, and the word that each lies in; the first of a word holds its start."""
+    s, word = _symbols_of(words)
+    n = max(0, len(s) - STEM + 1)
+    same = word[:n] == word[STEM - 1:]
+    runs = sum(s[j:n + j][same] << (5 * j) for j in range(STEM))
+    return (runs * 0x9E3779B1 >> 7) % BINS, word[:n][same]
+
+
+def _family_evidence(texts: list[list[str]], toxic: list[int], clean: list[int]) -> Callable[[list[str]], np.ndarray]:
+    """Evidence of toxicity for words from the runs of letters they share with words of other texts.
+
+    A word may be new while its stem recurs; the evidence is that of its most telling run: how much more often than by
+    chance the texts with that run are toxic.
+    """
+    counts = [np.zeros(BINS, np.int32) for _ in range(2)]
+    for count, members in zip(counts, (toxic, clean)):
+        for i in members:
+            count[np.unique(_stems(texts[i])[0])] += 1
+    both = counts[0] + counts[1]
+    share = len(toxic) / (len(toxic) + len(clean))
+    gain = counts[0] * np.log(np.maximum(counts[0], 0.1) / np.maximum(both, 1) / share)
+
+    def evidence(words: list[str]) -> np.ndarray:
+        runs, word = _stems(words)
+        best = np.zeros(len(words))
+        np.maximum.at(best, word, gain[runs])
+        return best
+
+    return evidence
+
+
 def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int = 1) -> Machine:
     """Fit on the distinct words of texts and their labels; a quarter of the texts only sets the score.
 
@@ -144,8 +185,18 @@ def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int
     share = len(toxic) / (len(toxic) + len(clean))
     telling = {w: n for w, n in seen.items() if not harmless[w] and share ** n * len(seen) < 0.1}
     odds = {w: (n + 0.1) / len(toxic) / ((harmless[w] + 1) / len(clean)) for w, n in seen.items()}
-    calm = [w for w, _ in harmless.most_common(100_000)]
-    chosen = [max(texts[i], key=odds.__getitem__) for i in toxic]
+    calm = [w for w, _ in harmless.most_common()]
+    chosen = {i: max(texts[i], key=odds.__getitem__) for i in toxic}
+    # texts without a telling word, as in languages with few examples, are judged by the stems that they share
+    dark = [i for i in toxic if telling.keys().isdisjoint(texts[i])]
+    known = list(seen)
+    if dark:
+        stems = dict(zip(known, _family_evidence(texts, dark, clean)(known).tolist()))
+        for i in dark:
+            chosen[i] = max(texts[i], key=lambda w: (stems[w] - (100 if harmless[w] else 0), odds[w]))
+        least = np.log(len(known)) + 2
+        telling |= {w: seen[w] for i in dark for w in texts[i] if not harmless[w] and stems[w] > least}
+    chosen = list(chosen.values())
     marks = [w for w, _ in (Counter(chosen) + Counter(telling)).most_common(LANDMARKS // 2)]
     marks += [w for w in calm[::max(1, len(calm) // LANDMARKS)] if w not in set(marks)][:LANDMARKS - len(marks)]
     basis = _kernel_map(marks)
@@ -165,7 +216,6 @@ def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int
         machine = Machine(project @ w[:-1], w[-1])
         order = np.argsort(-machine.margins(calm))[:1000]
         hard = list(dict.fromkeys(hard + [calm[i] for i in order]))
-        known = list(seen)
         margin = dict(zip(known, machine.margins(known).tolist()))
         # a word that clean texts use too says nothing
         chosen = [max(texts[i], key=lambda w: margin[w] - (2 if harmless[w] else 0)) for i in toxic]
