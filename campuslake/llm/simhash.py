@@ -3,9 +3,9 @@
 A fingerprint has 64 bits, each the majority of that bit over the hashes of the text's word shingles.
 Texts are linked where their fingerprints differ in at most ``distance`` bits.
 
-The index factors shared bit patterns from the top down. Its upper nodes fix ``distance + 2`` blocks of
-bits two at a time: of two fingerprints within ``distance`` bits at least two blocks agree, so they meet
-under some node. Below a node fingerprints stand in Gray order, which puts those that differ in few bits
+The index factors shared bit patterns from the top down. Bits are parted into ``distance + k`` blocks and the upper nodes
+fix ``k`` of them at a time: of two fingerprints within ``distance`` bits at least ``k`` blocks agree, so they meet
+under some node. ``k`` grows with the number of fingerprints, which keeps the nodes small. Below a node fingerprints stand in Gray order, which puts those that differ in few bits
 side by side, and runs of them form groups. A group keeps the bits all its members share; a search adds
 up the differences on those bits and skips the whole group once they exceed ``distance``.
 
@@ -124,13 +124,21 @@ def _search(distance: int):
     return run
 
 
-def links(prints: DataFrame, distance: int, chunk: int = 4096) -> DataFrame:
+def block_masks(count: int, distance: int, company: int = 500) -> list[int]:
+    """Masks of the blocks that upper nodes fix, so many that ``count`` random fingerprints come to ``company`` a node at most."""
+    fixed = 2
+    while count >> (64 * fixed // (distance + fixed)) > company and fixed < 6:
+        fixed += 1
+    blocks = np.array_split(np.arange(64), distance + fixed)
+    return [sum(1 << int(b) for b in np.concatenate(chosen)) for chosen in combinations(blocks, fixed)]
+
+
+def links(prints: DataFrame, distance: int, chunk: int = 4096, company: int = 500) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``distance`` bits of each other.
 
-    ``chunk``: a node with more fingerprints is searched as pairs of chunks of about that size.
+    ``chunk``: a node with more fingerprints is searched as pairs of chunks of about that size; ``company``: see :func:`block_masks`.
     """
-    blocks = np.array_split(np.arange(64), distance + 2)
-    masks = [sum(1 << int(b) for b in np.concatenate(pair)) for pair in combinations(blocks, 2)]
+    masks = block_masks(prints.count(), distance, company)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     x = F.col("fingerprint")
     nodes = stored(prints.select("fingerprint", F.posexplode(F.array(*(x.bitwiseAND(F.lit(m)) for m in signed))).alias("mask", "bits"))
@@ -164,7 +172,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rows = stored(fingerprints(rows, words=words).select("key", "fingerprint"), "simhash-rows")
     groups = print_groups(rows, distance)
     least = rows.groupBy("fingerprint").agg(F.min("key").alias("key"))
-    names = groups.join(least, "fingerprint").groupBy("component").agg(F.min("key").alias("name"))
+    # written out, so that the join below has a shuffle on either side and a component of very many fingerprints is split over tasks
+    names = stored(groups.join(least, "fingerprint").groupBy("component").agg(F.min("key").alias("name")), "simhash-components")
     named = stored(groups.join(names, "component").select("fingerprint", "name"), "simhash-names")
     return rows.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", F.col("name").alias("component"))
 
