@@ -8,7 +8,7 @@ fixed size tells them, whatever the benchmark's length. A passage shorter than t
 cannot hold one and goes at once. The join then works on distinct passages: shingles are ordered by
 how often the corpus has them, and since a window must be contained whole, its rarest shingle is the
 only prefix token it needs. Meetings that leave no room for the window before or after the shingle are
-dropped, and the rest are compared word by word.
+dropped, and the rest are compared word by word. Passages go through the join by number; their words are fetched to compare.
 """
 
 from __future__ import annotations
@@ -121,7 +121,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     found = add_columns(read, "__text", "n_words bigint, __passages array<struct<begin: int, words: string>>", start).drop("__text")
     rows = stored(found.withColumn("__row", F.monotonically_increasing_id()), "passages")
     held = rows.select("__row", F.explode("__passages").alias("p")).select("__row", "p.begin", "p.words")
-    hits = stored(_window_hits(stored(held.groupBy("words").count(), "distinct-passages"), windows, [k for k, _ in kinds]), "window-hits")
+    distinct = stored(held.groupBy("words").count().withColumn("passage", F.monotonically_increasing_id()), "distinct-passages")
+    hits = stored(_window_hits(distinct, windows, [k for k, _ in kinds]), "window-hits")
     by_row = (held.join(hits, "words").groupBy("__row")
               .agg(F.size(F.array_distinct(F.flatten(F.collect_list(F.transform("places", lambda p: p + F.col("begin")))))).cast("long").alias("n_hit"),
                    F.array_distinct(F.flatten(F.collect_list("found"))).alias("items")))
@@ -132,26 +133,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
 def _window_hits(passages_: DataFrame, windows: DataFrame, kinds: list[int]) -> DataFrame:
     """For each distinct passage with a window: places of the words inside windows and the items found."""
-    texts = passages_.select("words", "count", F.split("words", " ").alias("w"))
-    out = None
+    texts = passages_.select("passage", "count", F.split("words", " ").alias("text"))
+    met = passages_.sparkSession.createDataFrame([], "passage bigint, first int, window array<string>")
     for size in kinds:
         own = windows.where(F.least("size", F.lit(SHINGLE)) == size)
-        held = texts.select("words", "count", F.posexplode(_shingles(F.col("w"), size)).alias("at", "shingle"))
+        held = texts.select("passage", "count", F.size("text").alias("length"), F.posexplode(_shingles(F.col("text"), size)).alias("at", "shingle"))
         rarity = held.groupBy("shingle").agg(F.sum("count").alias("seen"))
         tokens = own.select("words").distinct().select("words", F.posexplode(_shingles(F.col("words"), size)).alias("offset", "shingle"))
         prefix = (tokens.join(rarity, "shingle", "left")
                   .groupBy("words").agg(F.min(F.struct(F.coalesce("seen", F.lit(0)), "shingle", "offset")).alias("rarest"))
                   .select(F.col("words").alias("window"), "rarest.shingle", "rarest.offset"))
-        first, n = F.col("at") - F.col("offset"), F.size("window")
-        met = (held.select("words", "at", "shingle").join(prefix, "shingle")
-               .where((first >= 0) & (first + n <= F.size(F.split("words", " "))))
-               .where(F.slice(F.split("words", " "), first + 1, n) == F.col("window"))
-               .join(own.select(F.col("words").alias("window"), "item").distinct(), "window")
-               .select("words", "item", F.sequence(first, first + n - 1).alias("places")))
-        out = met if out is None else out.unionByName(met)
-    if out is None:
-        return passages_.select("words", F.array().cast("array<int>").alias("places"), F.array().cast(f"array<{windows.schema['item'].dataType.simpleString()}>").alias("found")).limit(0)
-    return out.groupBy("words").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"), F.collect_set("item").alias("found"))
+        first = (F.col("at") - F.col("offset")).alias("first")
+        met = met.unionByName(held.join(prefix, "shingle").where((first >= 0) & (first + F.size("window") <= F.col("length"))).select("passage", first, "window"))
+    same = F.slice("text", F.col("first") + 1, F.size("window")) == F.col("window")
+    found = stored(met.join(texts, "passage").where(same).select("passage", "first", "window"), "windows-met")
+    inside = F.sequence(F.col("first"), F.col("first") + F.size("window") - 1)
+    places = found.groupBy("passage").agg(F.array_distinct(F.flatten(F.collect_set(inside))).alias("places"))
+    items = (found.select("passage", "window").distinct().join(windows.select(F.col("words").alias("window"), "item").distinct(), "window")
+             .groupBy("passage").agg(F.collect_set("item").alias("found")))
+    return passages_.select("passage", "words").join(places, "passage").join(items, "passage").select("words", "places", "found")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
