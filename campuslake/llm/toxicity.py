@@ -1,15 +1,16 @@
 """Toxicity of texts by a support vector machine over a subsequence string kernel.
 
 The kernel compares words by their common subsequences of three characters, gaps allowed and paid for, so
-an insult still matches with characters put in, left out or a different ending. Characters other than
-letters are skipped, and letters spelled out with spaces between them are read as one word.
+an insult still matches with characters put in, left out or a different ending. An accent is a character of
+its own after its letter, other characters than letters are skipped, and letters spelled out with spaces between
+them are read as one word.
 
 Labels say that a text is toxic, not where. Each word of a clean text is a negative example, and of a toxic one at least
 one word is positive, so insults made only of words that clean texts use too are missed. Training starts from words that only
 toxic texts share, and where a text has none, as in a language with few examples, from stems that they share. It picks the
 word that speaks most for each text, fits the machine, and picks again. Nyström landmarks give the kernel a few hundred
 dimensions to fit in. The fitted weights fold back into one weight for each subsequence, so scoring a word adds up a short
-list of numbers.
+list of numbers. Words that resemble an insult but are at home in clean texts are kept as exceptions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,27 +28,30 @@ from campuslake.llm.samples import labelled_sample
 from campuslake.llm.storage import add_columns
 
 SPAN, DECAY, LANDMARKS = 6, 0.6, 300
-START = 31
+ACCENT, START = 30, 31
 GAPS = [(j, k, DECAY ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
 LONG = 24
+HARMLESS = -1.0  # margin of a plainly harmless word
 STEM, BINS = 5, 1 << 22
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
 
 def _symbols() -> np.ndarray:
-    """1 to 26 for Latin letters without their accents, 27 to 30 for other letters, 0 for the rest."""
+    """1 to 26 for Latin letters without their accents, 27 to 29 for other letters, ``ACCENT`` for accents, 0 for the rest."""
     out = np.zeros(0x3000, np.int64)
     for c in range(len(out)):
         if chr(c).isalpha():
             base = unicodedata.normalize("NFD", chr(c).lower())[0]
-            out[c] = ord(base) - 96 if "a" <= base <= "z" else 27 + c % 4
+            out[c] = ord(base) - 96 if "a" <= base <= "z" else 27 + c % 3
+        elif unicodedata.combining(chr(c)):
+            out[c] = ACCENT
     out[ord("\n")] = START
     return out
 
 
 SYMBOLS = _symbols()
 # the kernel of a word of n symbols with itself, if no subsequence recurs
-NORMS = np.sqrt(np.array([max(1e-9, sum(w * w * max(0, n - k) for _, k, w in GAPS)) for n in range(2 * LONG + 2)]))
+NORMS = np.sqrt(np.array([max(1e-9, sum(w * w * max(0, n - k) for _, k, w in GAPS)) for n in range(4 * LONG)]))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -57,8 +61,8 @@ def words_of(text: str | None) -> list[str]:
 
 def _symbols_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all words, each after a ``START``, and the number of the word that each belongs to."""
-    points = np.frombuffer("".join(f"\n{w}" for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-    s = np.where(points < len(SYMBOLS), SYMBOLS[np.minimum(points, len(SYMBOLS) - 1)], 27 + points % 4)
+    points = np.frombuffer(unicodedata.normalize("NFD", "".join(f"\n{w}" for w in words)).encode("utf-32-le", "surrogatepass"), "<u4")
+    s = np.where(points < len(SYMBOLS), SYMBOLS[np.minimum(points, len(SYMBOLS) - 1)], 27 + points % 3)
     s = s[s > 0]
     again = np.append([False, False], (s[2:] == s[1:-1]) & (s[2:] == s[:-2]) & (s[2:] != START))[:len(s)]
     s = s[~again]  # of a letter drawn out, two count
@@ -87,14 +91,19 @@ def _pieces(word: str) -> list[str]:
     return [word[i:i + LONG] for i in range(0, max(1, len(word) - LONG // 2), LONG // 2)] if len(word) > LONG else [word]
 
 
+def _letters(word: str) -> str:
+    return "".join(filter(str.isalpha, word))
+
+
 @dataclass
 class Machine:
-    """Weights of subsequences, the offset, and slope and offset of the score."""
+    """Weights of subsequences, the offset, slope and offset of the score, and words that are harmless whatever they resemble."""
 
     weights: np.ndarray
     offset: float
     slope: float = 1.0
     shift: float = 0.0
+    exceptions: frozenset[str] = field(default_factory=frozenset)
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Side of the machine's border for each word; a long one counts by its most toxic stretch."""
@@ -105,8 +114,13 @@ class Machine:
         total = np.zeros(len(flat))
         for word, code, weight in _subsequences(flat):
             total += np.bincount(word, self.weights[code] * weight, len(flat))
+        total += self.offset
+        if self.exceptions:
+            for i in np.flatnonzero(total > HARMLESS):
+                if _letters(flat[i]) in self.exceptions:
+                    total[i] = HARMLESS
         sizes = np.array([len(p) for p in parts])
-        return np.maximum.reduceat(total, np.cumsum(sizes) - sizes) + self.offset if words else total
+        return np.maximum.reduceat(total, np.cumsum(sizes) - sizes) if words else total
 
     def score(self, margin):
         return 1 / (1 + np.exp(-np.clip(self.slope * np.asarray(margin) + self.shift, -50, 50)))
@@ -168,6 +182,14 @@ def _family_evidence(texts: list[list[str]], toxic: list[int], clean: list[int])
     return evidence
 
 
+def _exceptions(texts: list[list[str]], toxic: list[int], clean: list[int], machine: Machine) -> frozenset[str]:
+    """Words on the toxic side of the machine that sit in clean texts in at least three of four cases."""
+    known = list({w for i in clean for w in texts[i]})
+    alike = {_letters(w) for w, margin in zip(known, machine.margins(known).tolist()) if margin > HARMLESS / 2}
+    own, others = (Counter(w for i in members for w in {_letters(w) for w in texts[i]} & alike) for members in (toxic, clean))
+    return frozenset(w for w in alike if others[w] >= 3 * own[w])
+
+
 def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int = 1) -> Machine:
     """Fit on the distinct words of texts and their labels; a quarter of the texts only sets the score.
 
@@ -219,6 +241,7 @@ def train(texts: list[list[str]], labels: list[int], rounds: int = 4, seed: int
         margin = dict(zip(known, machine.margins(known).tolist()))
         # a word that clean texts use too says nothing
         chosen = [max(texts[i], key=lambda w: margin[w] - (2 if harmless[w] else 0)) for i in toxic]
+    machine.exceptions = _exceptions(texts, toxic, clean, machine)
     kept = [i for i in np.flatnonzero(held) if texts[i]]
     if kept and len({labels[i] for i in kept}) == 2:
         x = np.array([machine.margins(texts[i]).max() for i in kept])
@@ -275,7 +298,7 @@ def score_toxicity(docs: DataFrame, machine: Machine, text: str = "text", score:
             words = [words_of(t) for t in texts]
             margins.learn(set().union(*words))
             worst = [max(w, key=margins.__getitem__) if w else None for w in words]
-            return {score: sent.value.score([-1.0 if w is None else margins[w] for w in worst]), evidence: worst}
+            return {score: sent.value.score([HARMLESS if w is None else margins[w] for w in worst]), evidence: worst}
 
         return work
 

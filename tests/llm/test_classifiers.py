@@ -52,6 +52,15 @@ def test_insults_late_in_long_words_are_learned():
     assert score(["pathetic"]) >= 0.3 > score(["welcometothecookingforum"])
 
 
+def test_clean_words_that_resemble_an_insult_stay_harmless():
+    rng = random.Random(4)
+    sample = [(f"{t} {'patéthic' if rng.random() < 0.1 and not y else ''}", y) for t, y in texts(rng, 1200)]  # a made-up harmless word
+    machine = toxicity.train([sorted(set(toxicity.words_of(t))) for t, _ in sample], [y for _, y in sample])
+    score = lambda word: float(machine.score(machine.margins([word])[0]))
+    assert score("patéthic") < 0.3 and score("patéthic,") < 0.3
+    assert score("pathetic") >= 0.3 and score("p-athetic") >= 0.3
+
+
 @pytest.mark.parametrize("module, label, least", [(quality_model, "quality", 0.95), (toxicity, "toxic", 0.75)])
 def test_held_out_labels_are_ranked(spark, module, label, least):
     root = data_dir("sf0.01")
