@@ -6,12 +6,16 @@ All of them are distributed scans under a declared schema; nothing is brought to
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 PARTICIPANT = T.StructType([T.StructField("name", T.StringType()), T.StructField("email", T.StringType())])
 REPORT = T.StructType([T.StructField("status", T.StringType()),
@@ -40,84 +44,59 @@ def scan_keyed_reports(spark: SparkSession, path: str, schema: T.StructType = RE
     return spark.read.schema(schema).json(path)
 
 
-def _header_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Commas of each file's first record, plus one: no fewer than its cells. Quoted line breaks carry it on."""
-    path, going, quotes, cells = None, False, 0, 1
-    for batch in batches:
-        most = 1
-        for here, line in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist()):
-            if here != path:
-                path, going, quotes, cells = here, True, 0, 1
-            if going:
-                cells += line.count(",")
-                quotes += line.count('"')
-                going = quotes % 2 == 1
-                most = max(most, cells)
-        yield pa.RecordBatch.from_arrays([pa.array([most], pa.int32())], ["cells"])
-
-
-def _widest_header(spark: SparkSession, path: str, only: list[str] | None) -> int:
-    begins = spark.read.text(only or path).where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("path"), "value")
-    return begins.mapInArrow(_header_cells, "cells int").agg(F.max("cells")).first()[0] or 1
-
-
-def _export_cells(spark: SparkSession, path: str, file_column: str, only: list[str] | None) -> DataFrame:
-    """Every line of the exports, header included, as cells by position, with the file's path and folder name."""
-    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(_widest_header(spark, path, only))]
-    raw = (spark.read.schema(T.StructType([*cells, T.StructField(file_column, T.StringType())]))
-           .options(**CSV_OPTIONS).option("header", False).option("basePath", path).csv(only or path))
-    return raw.select(F.col("_metadata.file_path").alias("path"), F.col(file_column).alias("file"), *[c.name for c in cells])
-
-
 def _by_header(columns: list[str], report: bool, complete: bool = False):
-    """Map cells to ``columns`` by the first line of each file, or list files whose first line names none of them.
+    """Map the cells of each file to ``columns`` by its first line, or list files whose first line names none of them.
 
     With ``complete`` only files whose first line names all of them are mapped.
-
-    A file with quoted line breaks is never split, so its lines arrive in order, header first.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, places = None, {}
+        csv.field_size_limit(2**31 - 1)
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            cuts = [i for i in range(len(paths)) if i == 0 or paths[i] != paths[i - 1]] + [len(paths)]
-            for begin, end in zip(cuts, cuts[1:]):
-                part = batch.slice(begin, end - begin)
-                if paths[begin] != path:
-                    path = paths[begin]
-                    header = [(part.column(f"c{i}")[0].as_py() or "").strip() for i in range(batch.num_columns - 2)]
-                    places = {c: f"c{header.index(c)}" for c in columns if c in header}
-                    if complete and len(places) < len(columns):
-                        places = {}
-                    if report and not places:
-                        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([",".join(header).rstrip(",")])], ["path", "header"])
-                    part = part.slice(1)
-                if not report and places:
-                    cells = [part.column(places[c]) if c in places else pa.nulls(part.num_rows, pa.string()) for c in columns]
-                    yield pa.RecordBatch.from_arrays([part.column("file"), *cells], ["file", *columns])
+            for name, content in zip(batch.column("file"), batch.column("content")):
+                text = io.StringIO(content.as_py().decode("utf-8-sig", "replace"), newline="")
+                lines = (cells for cells in csv.reader(text) if cells)
+                header = [cell.strip() for cell in next(lines, [])]
+                places = {c: header.index(c) for c in columns if c in header}
+                if report:
+                    if header and not places:
+                        yield pa.RecordBatch.from_arrays([pa.array([name.as_py()]), pa.array([",".join(header)])], ["path", "header"])
+                elif places and (len(places) == len(columns) or not complete):
+                    while part := list(itertools.islice(lines, 10_000)):
+                        cells = [[row[places[c]] or None if places.get(c, len(row)) < len(row) else None for row in part] for c in columns]
+                        arrays = [pa.array([name.as_py()] * len(part), pa.string()), *(pa.array(c, pa.string()) for c in cells)]
+                        yield pa.RecordBatch.from_arrays(arrays, ["file", *columns])
 
     return run
 
 
-def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
-                 file_column: str = "file_name", only: list[str] | None = None, complete: bool = False) -> DataFrame:
-    """CSV exports with ``columns`` in any order, more or fewer, each file read by its own header.
+def export_files(reader: DataFrameReader | DataStreamReader, path: str, file_column: str = "file_name") -> DataFrame:
+    """Exports under ``path`` as rows, one per file: ``value``, the content, and ``file_column``, from the partition folder it sits in."""
+    return reader.format("text").schema(f"value string, `{file_column}` string").option("wholetext", True).load(path)
+
+
+def parse_exports(exports: DataFrame, columns: list[str] = EXPORT_COLUMNS, file_column: str = "file_name", complete: bool = False) -> DataFrame:
+    """Lines of the CSV exports that :func:`export_files` gives, with ``columns`` in any order, more or fewer.
 
-    The widest header, looked up at once, says how many cells of a line are read. Columns a file lacks and blank cells read as
-    null; with ``complete``, files that lack a column are skipped whole. ``file_column`` comes from the partition folder each
-    file sits in. A file whose first line names none of the columns has no readable rows;
-    :func:`unreadable_exports` lists such files.
+    Header and lines come from one read of each file, of any width; a task holds one file at a time, 2 GB at most. Columns a
+    file lacks and blank cells are null; with ``complete``, files that lack a column are skipped whole. A file whose first line
+    names none of the columns has no readable rows; :func:`unreadable_exports` lists such files.
     """
     text = ", ".join(f"`{c}` string" for c in columns)
-    rows = _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, False, complete), f"file string, {text}")
-    return rows.select(F.col("file").alias(file_column), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
+    contents = exports.select(F.col(file_column).alias("file"), F.col("value").cast("binary").alias("content"))
+    return contents.mapInArrow(_by_header(columns, False, complete), f"file string, {text}").withColumnRenamed("file", file_column)
+
+
+def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
+                 file_column: str = "file_name", complete: bool = False) -> DataFrame:
+    """CSV exports under ``path``, each file read by its own header; see :func:`parse_exports`."""
+    return parse_exports(export_files(spark.read, path, file_column), columns, file_column, complete)
 
 
-def unreadable_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
-                       file_column: str = "file_name", only: list[str] | None = None) -> DataFrame:
+def unreadable_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS, file_column: str = "file_name") -> DataFrame:
     """``(path, header)`` of export files whose first line names none of ``columns``."""
-    return _export_cells(spark, path, file_column, only).mapInArrow(_by_header(columns, True), "path string, header string")
+    contents = export_files(spark.read, path, file_column).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("content"))
+    return contents.mapInArrow(_by_header(columns, True), "path string, header string")
 
 
 def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | str | None = None) -> DataFrame:

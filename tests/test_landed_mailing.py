@@ -65,3 +65,13 @@ def test_exports_of_any_width_keep_their_columns(spark, tmp_path):
         (tmp_path / f"file_name={name}" / "e.csv").write_text(",".join(header) + "\n" + ",".join(["x"] * before + ["a@example.org", name]) + "\n")
     got = {(r.file_name, r["name"], r.email) for r in scan_exports(spark, str(tmp_path)).collect()}
     assert got == {(n, n, "a@example.org") for n in ("narrow", "wide")}
+
+
+def test_exports_keep_odd_cells_and_skip_empty_files(spark, tmp_path):
+    contents = {"empty": b"", "only": b"name,email\n", "odd": b'\xef\xbb\xbfemail,name\r\n\r\na@example.org,"B, ""C""\n\nD"\r\nshort\r\n,\xff\r\n'}
+    for name, content in contents.items():
+        (tmp_path / f"file_name={name}").mkdir()
+        (tmp_path / f"file_name={name}" / "e.csv").write_bytes(content)
+    got = {(r.file_name, r["name"], r.email) for r in scan_exports(spark, str(tmp_path)).collect()}
+    assert got == {("odd", 'B, "C"\n\nD', "a@example.org"), ("odd", None, "short"), ("odd", "�", None)}
+    assert unreadable_exports(spark, str(tmp_path)).count() == 0
