@@ -65,8 +65,12 @@ def first_signups(rows: DataFrame, source: str = "facebook") -> tuple[DataFrame,
 
 def form_leads_load(rows: DataFrame, target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows to append: first facebook sign-ups newer than the target's greatest ``sent``; plus quarantine."""
+    return form_leads_after_mark(rows, None if target is None else high_water_mark(target, F.col("sent")))
+
+
+def form_leads_after_mark(rows: DataFrame, mark) -> tuple[DataFrame, DataFrame]:
+    """First facebook sign-ups sent after ``mark``, or all without one; plus quarantine."""
     firsts, quarantine = first_signups(rows)
-    mark = None if target is None else high_water_mark(target, F.col("sent"))
     return newer_than(firsts, "sent", mark).select(*FORM_COLUMNS), quarantine
 
 

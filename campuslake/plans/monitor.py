@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.times import from_epoch_ntz, ntz, parse_any
+from campuslake.sources.sinks import Target
 from campuslake.sources.tables import scan_table
 
 MAX_AGE_DAYS = 1
@@ -64,6 +65,16 @@ def freshness(latest: list[tuple[str, DataFrame, Column, Column | None]], as_of:
             .orderBy(F.col("__age").desc_nulls_last(), "table_name").drop("__age"))
 
 
+def target_freshness(targets: dict[str, tuple[Target, str]], as_of: _dt.date, max_age: int = MAX_AGE_DAYS) -> DataFrame:
+    """The same report for load targets, by name with the date or time column to look at; kept maxima answer it without a scan."""
+    latest = []
+    for name, (target, column) in targets.items():
+        mark = target.high_water_mark(column)
+        newest = target.spark.range(1).select(F.lit(None if mark is None else str(mark)[:10]).cast("date").alias("newest"))
+        latest.append((name, newest, F.col("newest"), None))
+    return freshness(latest, as_of, max_age)
+
+
 def freshness_monitor(spark: SparkSession, root: str, as_of: _dt.date = MONITOR_AS_OF) -> DataFrame:
     cache: dict[str, DataFrame] = {}
     latest = []

@@ -40,7 +40,7 @@ def append_notes(source: DataFrame, target: Target, now: int) -> Version:
 
     A run is known by its ``now``: repeated, it adds nothing.
     """
-    return target.append(notes.notes_incremental_load(source, target.rows(), now), f"notes before {now}")
+    return target.append(notes.notes_after_mark(source, target.high_water_mark("updated_at", upper=now), now), f"notes before {now}")
 
 
 def merge_notes(source: DataFrame, target: Target) -> Version:
@@ -54,7 +54,7 @@ def append_form_leads(rows: DataFrame, target: Target, quarantine: Target, load:
     ``load`` names the landed sheets, such as their date. Sheets land in full, so the quarantine holds what is unreadable now: rows
     that were corrected leave it.
     """
-    loaded, unread = forms.form_leads_load(rows, target.rows())
+    loaded, unread = forms.form_leads_after_mark(rows, target.high_water_mark("sent"))
     quarantine.overwrite(unread)
     return target.append(loaded, load)
 

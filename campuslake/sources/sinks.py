@@ -5,31 +5,41 @@ the parts it is made of. A load writes its new part first and then renames one f
 before that, it leaves the old table, and parts that no version lists are never read. Parts are shared between versions, so
 replacing a slice costs the slice and not the table, and a job may read the target it replaces.
 
-Versions also keep the names of the loads that were appended, so a load that is repeated adds nothing. One job at a time
+Versions also keep the names of the loads that were appended, so a load that is repeated adds nothing, and the greatest value of
+each number, date and time column in each part, seen while it was written, so a high-water mark needs no scan. One job at a time
 may write to a target. Earlier versions stay readable until someone removes their files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campuslake.operators.incremental import high_water_mark
 from campuslake.operators.ranking import latest_per_key
 
+# column types with kept maxima, and how to read one back from its text
+MARKED = {"tinyint": int, "smallint": int, "int": int, "bigint": int, "date": dt.date.fromisoformat, "timestamp_ntz": dt.datetime.fromisoformat}
+
 
 @dataclass(frozen=True)
 class Version:
-    """Number, parts, schema (as JSON text) and names of appended loads; number 0 is a target that was never written."""
+    """Number, parts, schema (as JSON text), names of appended loads and, by part and column, greatest values as text.
+
+    Number 0 is a target that was never written.
+    """
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     schema: str | None = None
     loads: list[str] = field(default_factory=list)
+    marks: dict[str, dict[str, str | None]] = field(default_factory=dict)
 
 
 class Target:
@@ -37,6 +47,7 @@ class Target:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._marks: dict[str, dict[str, str | None]] = {}
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -67,12 +78,39 @@ class Target:
 
     def _write(self, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
+        marked = [f.name for f in rows.schema if f.dataType.simpleString() in MARKED]
+        seen = Observation()
+        if marked:
+            rows = rows.observe(seen, *(F.max(f"`{c}`").cast("string").alias(c) for c in marked))
         rows.write.parquet(f"{self.path}/parts/{part}")
+        self._marks[part] = seen.get if marked else {}
         return part
 
+    def high_water_mark(self, column: str, upper=None):
+        """Greatest value of ``column``, of those below ``upper`` if given; None when there is none.
+
+        It comes from the maxima kept with the parts. Only parts without one, or with one that isn't below ``upper``, are read.
+        """
+        version = self.version()
+        if version.schema is None:
+            return None
+        read = MARKED.get(StructType.fromJson(json.loads(version.schema))[column].dataType.simpleString())
+        found, unsure = [], []
+        for part in version.parts:
+            kept = version.marks.get(part, {})
+            value = read(kept[column]) if read and kept.get(column) is not None else None
+            if column not in kept or (value is not None and upper is not None and value >= upper):
+                unsure.append(part)
+            else:
+                found.append(value)
+        if unsure:
+            found.append(high_water_mark(self.rows(version, unsure), F.col(f"`{column}`"), upper))
+        return max((v for v in found if v is not None), default=None)
+
     def _publish(self, old: Version, parts: list[str], schema: StructType, loads: list[str]) -> Version:
-        new = Version(old.number + 1, parts, schema.json(), loads)
-        text = json.dumps({"parts": new.parts, "schema": new.schema, "loads": new.loads})
+        marks = {**old.marks, **self._marks}
+        new = Version(old.number + 1, parts, schema.json(), loads, {p: marks[p] for p in parts if p in marks})
+        text = json.dumps({"parts": new.parts, "schema": new.schema, "loads": new.loads, "marks": new.marks})
         draft, final = self._path(f"{self.path}/versions/{uuid.uuid4().hex}.draft"), self._path(f"{self.path}/versions/{new.number:09d}.json")
         stream = self._fs.create(draft)
         stream.write(bytearray(text.encode()))

@@ -1,9 +1,11 @@
 """Targets of loads: slices, appends, merges, and what is left when a write stops half-way."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from campuslake.plans import crm, notes, refresh
+from campuslake.plans import crm, monitor, notes, refresh
 from campuslake.sources.sinks import Target
 
 
@@ -147,3 +149,23 @@ def test_form_leads_append_and_keep_what_cannot_be_read(spark, tmp_path):
     refresh.append_form_leads(sheets(*first, row(3, "c@example.org", "2022-01-03 10:00:00")), loaded, kept, "tuesday")
     assert [r[0] for r in listed(loaded)] == ["a@example.org", "c@example.org"]
     assert [r.webinar_email for r in kept.rows().collect()] == ["b@example.org"]
+
+
+def test_high_water_marks_come_from_what_was_kept_at_the_write(spark, tmp_path):
+    target = Target(spark, f"{tmp_path}/t")
+    assert target.high_water_mark("n") is None
+    part = lambda *rows: spark.createDataFrame(rows, "n long, at timestamp_ntz, day date, name string")
+    first, last = dt.datetime(2022, 3, 1, 9, 30, 0, 5), dt.datetime(2022, 3, 2)
+    target.append(part((3, first, first.date(), "b"), (None, None, None, None)), "a")
+    target.append(part((9, last, None, "a"), (5, None, None, "c")), "b")
+    target.append(part(), "nothing")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Target, "rows", None)  # no part is read
+        again = Target(spark, f"{tmp_path}/t")
+        assert (again.high_water_mark("n"), again.high_water_mark("at"), again.high_water_mark("day")) == (9, last, first.date())
+        assert again.high_water_mark("n", upper=10) == 9
+        report = monitor.target_freshness({"t": (again, "at"), "days": (again, "day")}, dt.date(2022, 3, 3))
+    assert [(r.table_name, r.mx_date, r.checkType) for r in report.collect()] == [("days", first.date(), "ALERT"), ("t", last.date(), "successful")]
+    assert (target.high_water_mark("n", upper=9), target.high_water_mark("n", upper=3), target.high_water_mark("name")) == (5, None, "c")
+    target.replace(part((4, None, None, "x")), F.col("n") > 3)
+    assert target.high_water_mark("n") == 4
