@@ -6,8 +6,8 @@ elements, text around the article in ``main``, and pages with several articles,
 word streams of a host's pages are put end to end, a suffix array finds the long runs that recur on different pages, and
 blocks mostly covered by them go, while those with words of their own stay.
 
-A host with more text than one task should hold is dealt over several arrays by a hash of the page, so each array sees an
-even sample of the host's template.
+A host with more text than one task should hold is dealt over several arrays. Where such a host has undecided pages, the pages
+that a run is on are counted over the whole host, so the texts do not depend on how its pages are dealt.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 import html as references
 import re
 from collections import Counter
+from collections.abc import Callable
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +143,44 @@ def suffix_ranks(words: np.ndarray, depth: int = RUN) -> np.ndarray:
     return ranks
 
 
+def _number(text: str) -> int:
+    """A 64-bit number of a text, the same in every task."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _body(blocks: list[tuple[str, int, str]]) -> int:
+    """Number of a page's longest block, by which copies of one page are known."""
+    return _number(max((text for _, _, text in blocks), key=len, default=""))
+
+
+def _words(blocks: list[tuple[str, int, str]]) -> list[str]:
+    return [w for _, _, text in blocks for w in text.split(" ")]
+
+
+def _undecided(blocks: list[tuple[str, int, str]]) -> bool:
+    """Whether a page's text depends on what other pages share: it has open blocks, or articles that may be teasers."""
+    return any(part == OPEN for part, _, _ in blocks) or len({article for part, article, _ in blocks if part == ARTICLE}) > 1
+
+
+def run_keys(words: list[str], numbers: dict[str, int]) -> np.ndarray:
+    """A key for the run that starts at each word and has ``RUN`` words; ``numbers`` keeps those of words seen before."""
+    for w in set(words) - numbers.keys():
+        numbers[w] = _number(w)
+    each = np.array([numbers[w] for w in words], np.int64)
+    keys = np.zeros(max(0, len(words) - RUN + 1), np.int64)
+    for i in range(RUN):
+        keys = keys * 6364136223846793003 + each[i:i + len(keys)]  # wraps around
+    return keys
+
+
+def _covered(starts: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` words lie in a run that starts at one of ``starts``."""
+    steps = np.zeros(size + RUN + 1, np.int64)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, starts + RUN, -1)
+    return np.cumsum(steps)[:size] > 0
+
+
 def repeated_words(pages: list[list[str]], bodies: list[int], share: float) -> list[np.ndarray]:
     """For each page's words, which lie in a run found on several pages with different ``bodies``.
 
@@ -162,10 +202,7 @@ def repeated_words(pages: list[list[str]], bodies: list[int], share: float) -> l
     fresh = np.append(True, (ranked[1:] != ranked[:-1]) | (owner[1:] != owner[:-1]))
     found_on = np.bincount(ranked[fresh], minlength=ranked[-1] + 1)
     recurs = found_on[ranks] >= max(2, share * (body.max() + 1))
-    covered = np.zeros(len(stream) + RUN + 1, np.int64)
-    np.add.at(covered, np.flatnonzero(recurs), 1)
-    np.add.at(covered, np.flatnonzero(recurs) + RUN, -1)
-    covered = np.cumsum(covered)[:len(stream)] > 0
+    covered = _covered(np.flatnonzero(recurs), len(stream))
     return [covered[end - n - 1:end - 1] for n, end in zip(sizes, ends)]
 
 
@@ -190,6 +227,32 @@ def _unpack(packed: str) -> list[tuple[str, int, str]]:
     return [(head[0], int(head[1:]), text) for head, _, text in heads]
 
 
+def _shared_runs(pages: DataFrame, large: DataFrame, share: float) -> DataFrame:
+    """``__runs``, the keys of the runs that a host's pages share, for each ``__slot`` of the ``large`` hosts with undecided pages.
+
+    A run is shared as in :func:`repeated_words`, counted over all pages of the host.
+    """
+    def of(hosts: DataFrame, adds: str, work: Callable[[list], dict[str, object]]) -> DataFrame:
+        found = pages.select("__html", "__host").join(hosts, F.col("__host") == F.col("__large")).drop("__host")
+        return add_columns(found, "__html", f"__html string, {adds}", lambda: lambda texts: {"__html": [None] * len(texts)} | work(texts))
+
+    def runs(texts: list) -> dict[str, object]:
+        numbers: dict[str, int] = {}
+        blocks = [blocks_of(t) for t in texts]
+        return {"__body": [_body(b) for b in blocks], "__run": [[None, *np.unique(run_keys(_words(b), numbers)).tolist()] for b in blocks]}
+
+    undecided = of(large, "__open boolean", lambda texts: {"__open": [_undecided(blocks_of(t)) for t in texts]})
+    hosts = stored(undecided.where("__open").select("__large", "__parts").distinct(), "undecided-hosts")
+    found = of(hosts, "__body long, __run array<long>", runs).select("__large", "__parts", "__body", F.explode("__run").alias("__run")).distinct()
+    counts = stored(found.groupBy("__large", "__parts", "__run").agg(F.count(F.lit(1)).alias("__on")).where("__on > 1 OR __run IS NULL"), "shared-runs")
+    bodies = counts.where("__run IS NULL").select("__large", "__parts", F.col("__on").alias("__bodies"))  # every page has the null run
+    least = F.greatest(F.lit(2.0), F.lit(float(share)) * F.col("__bodies"))
+    shared = bodies.join(counts.drop("__parts"), "__large").groupBy("__large", "__parts").agg(
+        F.collect_list(F.when(F.col("__on") >= least, F.col("__run"))).alias("__runs"))
+    return shared.select(F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)).alias("__part"), "__large", "__runs").select(
+        F.concat_ws("/", "__part", "__large").alias("__slot"), "__runs")
+
+
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text", share: float = 0.05, size: int = 1 << 20) -> DataFrame:
     """``pages`` without ``html`` and with the main ``text`` of each page, blocks joined by an empty line.
 
@@ -209,13 +272,21 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", text: s
     dealt = streams.join(large, F.col("__host") == F.col("__large"), "left").withColumn("__slot", F.concat_ws("/", part, "__host"))
     carried = [f"c{i}" for i in range(len(kept))]
 
-    def extract(group: pa.Table) -> pa.Table:
+    def extract(group: pa.Table, shared: pa.Table) -> pa.Table:
         blocks = [_unpack(p) for p in group.column("__html").to_pylist()]
-        words = [[w for _, _, t in page for w in t.split(" ")] for page in blocks]
-        bodies = [hash(max((t for _, _, t in page), key=len, default="")) for page in blocks]
-        texts = [_main_text(page, c) for page, c in zip(blocks, repeated_words(words, bodies, share))]
+        words = [_words(page) for page in blocks]
+        if shared.num_rows:
+            numbers: dict[str, int] = {}
+            keys = [run_keys(page, numbers) for page in words]
+            known = np.isin(np.concatenate([np.zeros(0, np.int64), *keys]), shared.column("__runs")[0].values.to_numpy())
+            starts = np.split(known, np.cumsum([len(k) for k in keys])[:-1])
+            covered = [_covered(np.flatnonzero(s), len(page)) for s, page in zip(starts, words)]
+        else:
+            covered = repeated_words(words, [_body(page) for page in blocks], share)
+        texts = [_main_text(page, c) for page, c in zip(blocks, covered)]
         return group.select(carried).append_column("text", pa.array(texts, pa.string()))
 
     schema = StructType([StructField(c, dealt.schema[c].dataType) for c in carried] + [StructField("text", StringType())])
-    found = dealt.select("__slot", "__html", *carried).groupBy("__slot").applyInArrow(extract, schema)
+    shared = _shared_runs(named, large, share).groupBy("__slot")
+    found = dealt.select("__slot", "__html", *carried).groupBy("__slot").cogroup(shared).applyInArrow(extract, schema)
     return found.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(kept)), F.col("text").alias(text))

@@ -47,6 +47,15 @@ def test_shared_text_of_a_host_goes_where_no_element_tells(spark):
     assert texts(spark, pages, size=20_000)[:40] == got[:40]  # a host spread over several arrays
 
 
+def test_texts_do_not_depend_on_how_a_host_is_dealt(spark):
+    rng = random.Random(4)
+    own = [words(rng, 30) for _ in range(30)]
+    notices = [words(rng, 20) for _ in range(15)]  # each on two pages, which mostly lie in different arrays
+    pages = [("http://a.example/", f"<div>{o}</div><div>{notices[i // 2]}</div>") for i, o in enumerate(own)]
+    assert texts(spark, pages) == own
+    assert texts(spark, pages, size=1000) == own
+
+
 def test_teasers_go_and_the_article_stays(spark):
     rng = random.Random(2)
     teasers = [words(rng, 15) for _ in range(3)]
