@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.times import ntz
+from campuslake.operators.models import stored_model
 from campuslake.plans.crm import LOST_STAGE, WON_STAGE
 from campuslake.sources.tables import scan_table
 
@@ -76,7 +77,7 @@ def _pipeline(features: int = 1 << 12) -> Pipeline:
 def lead_win_propensity(deals: DataFrame) -> DataFrame:
     """``DealId, split, p_won`` for every deal; the model sees only training deals."""
     feats = deal_features(deals)
-    model = _pipeline().fit(feats.where(F.col("split") == "train"))
+    model = stored_model(deals.sparkSession, _pipeline().fit(feats.where(F.col("split") == "train")))
     scored = model.transform(feats)
     p = F.coalesce(vector_to_array("probability")[1], F.lit(0.5))
     return scored.select("DealId", "split", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_won"))
