@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm.spans import match_begins
+from campuslake.operators.models import stored_model
 
 KEY_NAME = r"(?i:password|passwd|passphrase|passwort|pwd|secret|token|credentials?|(?:api|access|account|auth|private|secret|signing|encryption)[ _-]?key)"
 # what stands between a key name and its value; the lengths are bounded, as places to look back at must be
@@ -61,10 +62,11 @@ def train(findings: DataFrame, label: str = "label", rows: int = 20_000, trees:
               .withColumn(label, F.col(label).cast("double")))
     if sample.select(label).distinct().count() < 2:
         return None
-    return Pipeline(stages=[
+    forest = Pipeline(stages=[
         FeatureHasher(inputCols=NUMBERS + NAMES, outputCol="features", numFeatures=512),
         RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=6, seed=1, featureSubsetStrategy="0.3"),
-    ]).fit(sample)
+    ])
+    return stored_model(findings.sparkSession, forest.fit(sample))
 
 
 def find_secrets(found: DataFrame, model: PipelineModel | None, least: float = 0.5) -> DataFrame:

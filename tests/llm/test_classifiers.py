@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from campuslake.llm import queries, quality_model, secrets, toxicity
@@ -95,6 +96,17 @@ def test_secrets_are_told_from_other_long_runs(spark):
     assert {r.doc_id for r in kept} == {i for i in range(300, 600) if i % 3 == 0}
 
 
+def test_forest_works_after_metrics_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.max("id").alias("most")).collect()
+    assert seen.get == {"most": 2}
+    # made-up passwords and order numbers
+    docs = spark.createDataFrame([(i, f"the {'password=a1b2c3d4' if i % 2 else 'order 1234567890123456'} of", "src") for i in range(40)], "doc_id long, text string, source string")
+    found = secrets.candidates(docs)
+    model = secrets.train(found.withColumn("label", F.col("doc_id") % 2))
+    assert {r.doc_id for r in secrets.find_secrets(found, model).collect()} == set(range(1, 40, 2))
+
+
 def test_whatever_a_key_name_introduces_is_a_candidate(spark):
     # made-up passwords and keys
     cases = {"password=Abc12345 ok": ["Abc12345"], 'API_KEY: "abcdefghijklmnop", ok': ["abcdefghijklmnop"], "é pwd = p@ss;w0rd!x, ok": ["p@ss;w0rd!x"],
