@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from campuslake.sources.tables import few_listing_tasks
+
 PARTICIPANT = T.StructType([T.StructField("name", T.StringType()), T.StructField("email", T.StringType())])
 REPORT = T.StructType([T.StructField("status", T.StringType()),
                        T.StructField("participants", T.ArrayType(PARTICIPANT))])
@@ -41,7 +43,8 @@ def scan_json_records(spark: SparkSession, path: str, schema: T.StructType = SES
 
 def scan_keyed_reports(spark: SparkSession, path: str, schema: T.StructType = REPORT_FILE_SCHEMA) -> DataFrame:
     """Participant report files under ``date_id=<id>/status=<status>/`` folders, keys taken from the folders."""
-    return spark.read.schema(schema).json(path)
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).json(path)
 
 
 def _by_header(columns: list[str], report: bool, complete: bool = False):
