@@ -93,7 +93,9 @@ def parse_exports(exports: DataFrame, columns: list[str] = EXPORT_COLUMNS, file_
 def scan_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS,
                  file_column: str = "file_name", complete: bool = False) -> DataFrame:
     """CSV exports under ``path``, each file read by its own header; see :func:`parse_exports`."""
-    return parse_exports(export_files(spark.read, path, file_column), columns, file_column, complete)
+    with few_listing_tasks(spark):
+        exports = export_files(spark.read, path, file_column)
+    return parse_exports(exports, columns, file_column, complete)
 
 
 def unreadable_exports(spark: SparkSession, path: str, columns: list[str] = EXPORT_COLUMNS, file_column: str = "file_name") -> DataFrame:

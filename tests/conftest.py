@@ -11,6 +11,7 @@ import glob
 import math
 import os
 import tempfile
+import uuid
 from collections import Counter
 
 import duckdb
@@ -95,3 +96,15 @@ def assert_same_bag(df, duck_con, sql: str):
         missing = list((e - g).items())[:5]
         extra = list((g - e).items())[:5]
         raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
+
+
+def tasks_started(spark, action):
+    """What ``action`` returns, and how many tasks Spark started for it."""
+    group, tracker = str(uuid.uuid4()), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        result = action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return result, sum(tracker.getStageInfo(stage).numTasks for stage in stages)
