@@ -7,6 +7,7 @@ All of them are distributed scans under a declared schema; nothing is brought to
 from __future__ import annotations
 
 import csv
+import gc
 import io
 import itertools
 from collections.abc import Iterable, Iterator
@@ -55,6 +56,8 @@ def _by_header(columns: list[str], report: bool, complete: bool = False):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
+        if not gc.get_freeze_count():
+            gc.freeze()  # Spark ends each task with a full collection; for small files, going through all loaded modules costs more than parsing
         for batch in batches:
             for name, content in zip(batch.column("file"), batch.column("content")):
                 text = io.StringIO(content.as_py().decode("utf-8-sig", "replace"), newline="")
