@@ -60,6 +60,12 @@ def test_leads_without_contact_stay_out_of_the_contact_join(spark, root):
     assert "NOT (coalesce(contact_id" in plan and "= -1)" in plan
 
 
+def test_only_email_and_webinar_leads_take_their_details_through_the_ranking(spark, root):
+    plan = plan_text(leads.crm_leads_report_job(spark, root))
+    ranked = [line for line in plan.splitlines() if "Project" in line and "END AS lead_medium" in line]
+    assert ranked and all("IN (email,webinar)" in line for line in ranked)
+
+
 def test_intro_course_cutoff_reaches_the_scan(spark, root):
     plan = plan_text(leads.intro_course_daily_leads_job(spark, root))
     assert plan.count("GreaterThanOrEqual(createdate,2022-06-01") == plan.count("crm_deals.parquet")
