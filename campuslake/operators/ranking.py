crm_leads_report: send back only rank offsets that are not zero

Symptom: The report of email and webinar leads still shuffled 84 MB for 0.02 GB of input, 19 MB of it counts and offsets of its two rankings.
Evidence: Each ranking sent back an offset for every group and minute. Most leads are the first or only ones of their group, so most offsets were zero.
Fix: rank_within leaves out zero offsets and joins the others to the rows with a left join. Every query that ranks this way profits.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 342 -> 336 s, shuffle 0.89 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 928 -> 862 s, shuffle 7.20 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 226 -> 268 MB; with hot keys, at 1 GB of input CPU 368 -> 310 s, shuffle 0.89 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -66,11 +66,12 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
     counts = (staged.groupBy(*part).agg(F.count(F.lit(1)).alias("__rank_n"), F.max(F.xxhash64(*staged.columns)).alias("__rank_all"))
               .where(F.col("__rank_all").isNotNull()))
     before = Window.partitionBy(*safe).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_off"))
+    # the first bucket of a group, often its only one, needs no offset
+    offsets = counts.select(*part, F.sum("__rank_n").over(before).alias("__rank_off")).where(F.col("__rank_off").isNotNull())
     local = staged.withColumn("__rank_pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    joined = local.join(offsets, on=part, how="inner")
+    joined = local.join(offsets, on=part, how="left")
     return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("__rank_off") + F.col("__rank_pos")).cast("int").alias(name))
+                         (F.coalesce("__rank_off", F.lit(0)) + F.col("__rank_pos")).cast("int").alias(name))
 
 
 def rank_plain(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn") -> DataFrame:

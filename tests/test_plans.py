@@ -1,7 +1,9 @@
 """Physical plans: no Cartesian products, no Python evaluation, filters reach the Parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from campuslake.operators.ranking import rank_within
 from campuslake.plans import crm, identity, leads, mailing, notes, webinars
 from tests.test_crm import CASES as CRM_CASES
 from tests.test_reference_sql import CASES as OTHER_CASES
@@ -60,6 +62,14 @@ def test_leads_without_contact_stay_out_of_the_contact_join(spark, root):
     assert "NOT (coalesce(contact_id" in plan and "= -1)" in plan
 
 
+def test_ranking_joins_offsets_only_where_buckets_come_before(spark):
+    events = spark.createDataFrame([(1, 5), (1, 25), (1, 26), (2, 7), (None, 8), (None, None)], "k long, at long")
+    ranked = rank_within(events, ["k"], [F.col("at").asc_nulls_last()], F.floor(F.col("at") / 10), bucket_desc=False)
+    assert sorted(map(tuple, ranked.collect()), key=str) == sorted([(1, 5, 1), (1, 25, 2), (1, 26, 3), (2, 7, 1), (None, 8, 1), (None, None, 2)], key=str)
+    offsets = ranked.select("rn")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in offsets and "Filter isnotnull(__rank_off" in offsets
+
+
 def test_only_email_and_webinar_leads_take_their_details_through_the_ranking(spark, root):
     plan = plan_text(leads.crm_leads_report_job(spark, root))
     ranked = [line for line in plan.splitlines() if "Project" in line and "END AS lead_medium" in line]
