crm_leads_report: carry lead details in one column through the rankings

Symptom: With less to shuffle, the report took more CPU than before, not less: nine detail columns that may be null made the first ranking's join slower.
Evidence: On a hundred times sf0.1, event logs gave 38 CPU seconds for that join's stage, against 23 when the columns were never null.
Fix: The details travel as one struct, null for leads that are not reported, and are unpacked for the report.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 342 -> 336 s, shuffle 0.89 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 928 -> 862 s, shuffle 7.20 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 226 -> 268 MB; with hot keys, at 1 GB of input CPU 368 -> 310 s, shuffle 0.89 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -203,11 +203,12 @@ def search_ads_report_job(spark: SparkSession, root: str) -> DataFrame:
 def crm_leads_report(leads: DataFrame) -> DataFrame:
     """Email and webinar leads after de-duplication (ranked before the source filter)."""
     reported = F.lower("lead_source").isin("email", "webinar") & not_test()
-    # every lead counts in the ranks, but only those that can be reported take their details through the shuffles
+    # every lead counts in the ranks, but only those that can be reported take their details through the shuffles,
+    # in one column, as nine nullable ones cost the joins more CPU than the smaller shuffle saves
     details = ["date_closed", "name", "lead_source", "lead_medium", "lead_content", "lead_campaign", "lead_term", "status_id", "sale"]
-    used = leads.select("element_id", "date_created", "contact_id", "course", "pipeline", *(F.when(reported, F.col(c)).alias(c) for c in details))
+    used = leads.select("element_id", "date_created", "contact_id", "course", "pipeline", F.when(reported, F.struct(*details)).alias("details"))
     ranked = rank_leads(rank_leads(used, ["contact_id", "pipeline"], "rn_p"), ["contact_id", "course"], "rn")
-    kept = keep_newest_or_unqualified(ranked).where(F.col("lead_source").isNotNull())
+    kept = keep_newest_or_unqualified(ranked).where(F.col("details").isNotNull()).select("*", "details.*")
     content_ = content_label()
     return kept.select(
         F.col("element_id").alias("id"), F.to_date("date_created").alias("dt"),

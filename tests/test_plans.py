@@ -72,7 +72,7 @@ def test_ranking_joins_offsets_only_where_buckets_come_before(spark):
 
 def test_only_email_and_webinar_leads_take_their_details_through_the_ranking(spark, root):
     plan = plan_text(leads.crm_leads_report_job(spark, root))
-    ranked = [line for line in plan.splitlines() if "Project" in line and "END AS lead_medium" in line]
+    ranked = [line for line in plan.splitlines() if "Project" in line and "END AS details" in line]
     assert ranked and all("IN (email,webinar)" in line for line in ranked)
 
 
